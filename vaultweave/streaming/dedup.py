@@ -54,9 +54,23 @@ def run_batches(frame: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def read_stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
-    """A Parquet file or folder read as a stream."""
+    """A Parquet folder, or a single Parquet file, read as a stream.
+
+    The file stream source watches folders, so a single file is read as its
+    folder filtered to that file name.
+    """
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(path)
+    if _is_folder(spark, path):
+        return r.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return r.option("pathGlobFilter", name).parquet(folder or ".")
