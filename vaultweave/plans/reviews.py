@@ -26,7 +26,8 @@ from vaultweave.functions.audit import LoadStamp, utc
 from vaultweave.functions.casting import cast_declared, cast_failures, empty_as_null
 from vaultweave.functions.hashing import with_hashes
 from vaultweave.model import Model
-from vaultweave.operators.checks import approx_keys_per_load, key_completeness
+from vaultweave.operators.checks import approx_keys_per_load, key_completeness, load_reconciliation, orphan_keys
+from vaultweave.operators.cleanup import clean_tables
 from vaultweave.operators.delta import latest_rows, satellite_set_delta
 from vaultweave.operators.staging import key_fields_present, stage, target_rows
 from vaultweave.plans.common import new_vault, stamp
@@ -311,3 +312,24 @@ def append_vault_rows(spark: SparkSession, folder: str, deliveries: int = 2) ->
         rows = target_rows(staged.where(F.col("_n") == n), REVIEW_MODEL, "rkggl_job_hub")
         vault.append("rkggl_job_hub", rows.select(*reversed(rows.columns)))
     return vault.read("rkggl_job_hub").drop("load_date")
+
+
+# ------------------------------------------------------------ repairs and checks
+def review_orphans(vault: Vault) -> DataFrame:
+    """Link rows whose employer or job key, and satellite rows whose link key, the stored parent lacks."""
+    return orphan_keys(vault, REVIEW_MODEL)
+
+
+def review_reconciliation(rows: DataFrame, vault: Vault) -> DataFrame:
+    """Per target, distinct keys staged from the accepted ``rows`` that arrived in ``vault`` and that did not.
+
+    Hub and link keys are hash keys; satellite keys are (link key, HDIFF) pairs.
+    """
+    prepare(rows.sparkSession)
+    return load_reconciliation(staged_batch(accepted(rows), stamp(RSRC)), vault, REVIEW_MODEL)
+
+
+def clean_review_vault(dirty: Vault, clean: Vault) -> DataFrame:
+    """Write repaired copies of the five review tables to ``clean``; returns its stored rows."""
+    clean_tables(dirty, clean, REVIEW_MODEL)
+    return stored_rows(clean, REVIEW_MODEL)
