@@ -50,9 +50,28 @@ def decode_lines(lines: DataFrame, files: DataFrame, file_id: str = "file_id", c
     """
     joined = lines.join(files.select(file_id, codepage), file_id)
     text = decode_text(F.col("raw"), F.col(codepage))
-    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    text = F.regexp_replace(text, "\r$", "")
-    return joined.select(file_id, "line_no", text.alias("text"))
+    return joined.select(file_id, "line_no", clean_line(text, F.col("line_no")).alias("text"))
+
+
+def clean_line(text: Column, line_no: Column) -> Column:
+    """A decoded line without the byte order mark of line 1 and without one final carriage return."""
+    text = F.when(line_no == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
+    return F.regexp_replace(text, "\r$", "")
+
+
+def split_file_lines(files: DataFrame, dialects: DataFrame, file_id: str = "file_id", content: str = "content",
+                     codepage: str = "codepage") -> DataFrame:
+    """Whole files ``(file_id, content bytes)`` as decoded lines ``(file_id, line_no, text)``.
+
+    The file is decoded from its code page, then split at every LF; line numbers
+    start at 1.  The same rules as :func:`decode_lines` apply to each line.  A
+    file is split by one task, the lines then spread over the cluster.
+    """
+    joined = files.select(file_id, content).join(dialects.select(file_id, codepage), file_id)
+    text = decode_text(F.col(content), F.col(codepage))
+    exploded = joined.select(file_id, F.posexplode(F.split(text, "\n", -1)).alias("_pos", "_text"))
+    line_no = (F.col("_pos") + 1).cast("bigint")
+    return exploded.select(file_id, line_no.alias("line_no"), clean_line(F.col("_text"), line_no).alias("text"))
 
 
 def skip_preamble(lines: DataFrame, files: DataFrame, file_id: str = "file_id", skip: str = "skip_first_rows") -> DataFrame:
@@ -132,6 +151,18 @@ def parse_records(
     malformed when its cell count differs from its header's.
     """
     text = decode_lines(lines, files, file_id, codepage_col)
+    return parse_text_records(text, files, columns, file_id, sep_col, skip_col)
+
+
+def parse_text_records(
+    text: DataFrame,
+    files: DataFrame,
+    columns: Sequence[str],
+    file_id: str = "file_id",
+    sep_col: str = "column_sep",
+    skip_col: str = "skip_first_rows",
+) -> DataFrame:
+    """:func:`parse_records` over lines already decoded: ``(file_id, line_no, text)``."""
     kept = skip_preamble(text, files, file_id, skip_col)
     meta = files.select(
         file_id,
