@@ -17,10 +17,12 @@ quarantine, one row per failing field with the raw cell.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vaultweave.functions.audit import LoadStamp, utc
 from vaultweave.functions.casting import cast_declared, cast_failures, empty_as_null
@@ -34,6 +36,7 @@ from vaultweave.plans.common import new_vault, stamp
 from vaultweave.plans.load import load_batch, load_deliveries, quarantine, stored_rows
 from vaultweave.session import prepare
 from vaultweave.sinks.vault import Vault, create_model_tables
+from vaultweave.sources.csv_files import read_options
 from vaultweave.sources.tables import read_table
 
 RSRC = "kaggle.glassdoor"
@@ -333,3 +336,37 @@ def clean_review_vault(dirty: Vault, clean: Vault) -> DataFrame:
     """Write repaired copies of the five review tables to ``clean``; returns its stored rows."""
     clean_tables(dirty, clean, REVIEW_MODEL)
     return stored_rows(clean, REVIEW_MODEL)
+
+
+# ------------------------------------------------------------ file stream
+# Columns of a delivered review CSV file: the record number, then the review fields, all as text.
+REVIEW_FILE_SCHEMA = T.StructType([T.StructField("row_no", T.LongType())]
+                                  + [T.StructField(c, T.StringType()) for c in REVIEW_FIELDS])
+
+
+def review_file_stream(spark: SparkSession, base: str, pattern: str = "*.csv", max_files: int = 1) -> DataFrame:
+    """Review CSV files arriving under ``base/<file_id>/`` as a stream of (file_id, row_no, fields)."""
+    r = (spark.readStream.schema(REVIEW_FILE_SCHEMA).options(**read_options())
+         .option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+         .option("maxFilesPerTrigger", max_files).csv(base))
+    file_id = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]+)/[^/]+$", 1).cast("bigint")
+    return r.select(file_id.alias("file_id"), "row_no", *REVIEW_FIELDS)
+
+
+def stream_review_files(spark: SparkSession, base: str, vault: Vault, checkpoint: str, pattern: str = "*.csv") -> None:
+    """Load every review file not loaded yet, one file per micro-batch, then stop.
+
+    Files are taken in modification-time order, so each micro-batch is one
+    delivery, loaded by the rules of :func:`load_review_vault` with LDTS the
+    batch's load time and the batch id as job id.  The load only inserts what the
+    vault lacks, so a batch replayed after a restart inserts nothing new.
+    """
+    prepare(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        load_ts = datetime.now(timezone.utc)
+        load_initial(vault, batch, stamp(RSRC, load_ts, batch_id))
+
+    q = (review_file_stream(spark, base, pattern).writeStream.foreachBatch(handle)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()

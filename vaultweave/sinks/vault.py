@@ -46,7 +46,7 @@ class Vault:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def create(self, table: str, schema: T.StructType, partition: str | None = AUDIT.load_date,
                comments: dict[str, str] | None = None) -> None:
@@ -74,8 +74,15 @@ class Vault:
             raise ValueError(f"rows for {table} lack columns {missing}")
         # rebalance evens out file sizes, splitting hot partitions, before the write
         rows.select(*[F.col(f"`{c}`") for c in cols]).hint("rebalance").write.insertInto(self.name(table))
+        self.spark.catalog.refreshTable(self.name(table))
 
     def read(self, table: str) -> DataFrame:
+        """The stored rows as of now.
+
+        The file listing is refreshed first: a write from another session (such
+        as a streaming micro-batch's) does not update this session's cached one.
+        """
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def drop(self, table: str) -> None:
