@@ -112,18 +112,20 @@ def assemble_records(text_lines: DataFrame, header_line: Column, file_id: str =
     Lines of one record are joined by LF.
     """
     data = text_lines.where(~header_line).select(file_id, "line_no", "text")
+    # Record boundaries are found on a slim frame (no text): quote parity and
+    # blankness per line.  The text joins back once, for the final grouping.
     quotes = (F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))) % 2
-    data = data.withColumn("_q", quotes)
+    slim = data.select(file_id, "line_no", quotes.alias("_q"), (F.trim(F.col("text")) == "").alias("_blank"))
     bucket = chunk_bucket("line_no", LINE_BUCKET)
-    with_parity = running_sum(data, [file_id], ["line_no"], "_q", bucket, "_q_incl")
+    with_parity = running_sum(slim, [file_id], ["line_no"], "_q", bucket, "_q_incl")
     open_before = (F.col("_q_incl") - F.col("_q")) % 2 == 1
-    starts = with_parity.withColumn(
-        "_start", F.when(~open_before, F.col("line_no"))
-    )
+    starts = with_parity.withColumn("_start", F.when(~open_before, F.col("line_no")))
     # a blank line outside quotes is dropped, and it does not start a record
-    starts = starts.where(~(F.col("_start").isNotNull() & (F.trim(F.col("text")) == "")))
-    with_rec = running_max(starts, [file_id], ["line_no"], "_start", chunk_bucket("line_no", LINE_BUCKET), "_rec")
-    recs = with_rec.where(F.col("_rec").isNotNull()).groupBy(file_id, "_rec").agg(
+    starts = starts.where(~(F.col("_start").isNotNull() & F.col("_blank")))
+    with_rec = running_max(starts.select(file_id, "line_no", "_start"), [file_id], ["line_no"], "_start",
+                           chunk_bucket("line_no", LINE_BUCKET), "_rec")
+    owned = with_rec.where(F.col("_rec").isNotNull()).select(file_id, "line_no", "_rec")
+    recs = data.join(owned, [file_id, "line_no"]).groupBy(file_id, "_rec").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_lines")
     )
     return recs.select(
@@ -176,7 +178,10 @@ def parse_text_records(
     )
     records = assemble_records(kept, header_line, file_id)
     recs = records.join(meta.select(file_id, "_sep"), file_id).join(headers, file_id, "left")
-    recs = recs.withColumn("_cells", split_cells(F.col("record"), F.col("_sep")))
+    # Exploding a one-element array computes the cells once per record: later
+    # projections and pushed-down filters refer to the result, instead of Catalyst
+    # inlining the regular expression into every column that reads a cell.
+    recs = recs.select(*recs.columns, F.explode(F.array(split_cells(F.col("record"), F.col("_sep")))).alias("_cells"))
     malformed = F.col("_header").isNull() | (F.size("_cells") != F.size("_header"))
     recs = recs.withColumn("malformed", malformed)
     cols = {}
