@@ -42,3 +42,20 @@ def event_changes_second_load(spark: SparkSession, folder: str, split_ts: str =
     batch = events.where(F.col("ts") >= split)
     inserts, _stale = satellite_ordered_delta(batch, stored, "user_id", ORDER, "event_type")
     return inserts.select(*HISTORY_COLS)
+
+
+# Plain SQL stating what event_type_changes returns, over the events table: a user's
+# first row and every row whose event_type differs (nulls equal) from the row before.
+EVENT_TYPE_CHANGES_SQL = """
+WITH d AS (
+  SELECT DISTINCT user_id, ts, event_id, event_type FROM events WHERE user_id IS NOT NULL
+), w AS (
+  SELECT *,
+         LAG(event_type) OVER (PARTITION BY user_id
+                               ORDER BY ts NULLS FIRST, event_id NULLS FIRST, event_type NULLS FIRST) AS prev,
+         ROW_NUMBER() OVER (PARTITION BY user_id
+                            ORDER BY ts NULLS FIRST, event_id NULLS FIRST, event_type NULLS FIRST) AS rn
+  FROM d
+)
+SELECT user_id, ts, event_id, event_type FROM w WHERE rn = 1 OR prev IS DISTINCT FROM event_type
+"""

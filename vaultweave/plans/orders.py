@@ -265,3 +265,40 @@ __all__ = [
     "legacy_link_key_collisions", "order_part_supplier_link", "customer_satellite", "lineitem_link_satellite",
     "new_customers_since", "new_part_supplier_links", "stage_orders", "split_order_loads",
 ]
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL stating what the hub and link loads above return, over the source tables
+# registered under their names.  Keys are lower-hex MD5 of the decimal key text,
+# parts joined by '|'; the audit columns are the fixed initial-load stamp.
+_AUDIT_SQL = ("TIMESTAMP '2024-01-01 00:00:00' AS LDTS, '{rsrc}' AS RSRC, FALSE AS META_IS_DELETED, "
+              "CAST(1704067200 AS BIGINT) AS META_JOB_INSTANCE_ID")
+
+CUSTOMER_HUB_SQL = f"""
+SELECT md5(CAST(o_custkey AS VARCHAR)) AS hk_customer, o_custkey, {_AUDIT_SQL.format(rsrc='orders')}
+FROM (SELECT DISTINCT o_custkey FROM orders WHERE o_custkey IS NOT NULL) AS k
+"""
+
+BRAND_TYPE_HUB_SQL = f"""
+SELECT md5(p_brand || '|' || p_type) AS hk_brand_type, p_brand, p_type, {_AUDIT_SQL.format(rsrc='part')}
+FROM (SELECT DISTINCT p_brand, p_type FROM part WHERE p_brand IS NOT NULL AND p_type IS NOT NULL) AS k
+"""
+
+PART_SUPPLIER_LINK_SQL = f"""
+SELECT md5(CAST(l_partkey AS VARCHAR) || '|' || CAST(l_suppkey AS VARCHAR)) AS lk_part_supplier,
+       md5(CAST(l_partkey AS VARCHAR)) AS hk_part, md5(CAST(l_suppkey AS VARCHAR)) AS hk_supplier,
+       {_AUDIT_SQL.format(rsrc='lineitem')}
+FROM (SELECT DISTINCT l_partkey, l_suppkey FROM lineitem
+      WHERE l_partkey IS NOT NULL AND l_suppkey IS NOT NULL) AS k
+"""
+
+ORDER_PART_SUPPLIER_LINK_SQL = f"""
+SELECT md5(CAST(l_orderkey AS VARCHAR) || '|' || CAST(l_partkey AS VARCHAR) || '|' || CAST(l_suppkey AS VARCHAR))
+           AS lk_order_part_supplier,
+       md5(CAST(l_orderkey AS VARCHAR)) AS hk_order, md5(CAST(l_partkey AS VARCHAR)) AS hk_part,
+       md5(CAST(l_suppkey AS VARCHAR)) AS hk_supplier, {_AUDIT_SQL.format(rsrc='lineitem')}
+FROM (SELECT DISTINCT l_orderkey, l_partkey, l_suppkey FROM lineitem
+      WHERE l_orderkey IS NOT NULL AND l_partkey IS NOT NULL AND l_suppkey IS NOT NULL) AS k
+"""
+
+PREVIEW_CUSTOMER_HUB_SQL = f"SELECT * FROM ({CUSTOMER_HUB_SQL}) AS h ORDER BY hk_customer LIMIT 20"
