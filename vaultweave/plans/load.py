@@ -71,7 +71,9 @@ def load_batch(
                 delta, stale_rows = satellite_ordered_delta(
                     rows, stored, t.key_column, t.order_by, model.audit.hdiff, loaded_through
                 )
-                stale[t.name] = stale_rows
+                # Stale rows are judged against the table before this append; an eager
+                # checkpoint fixes them so that later reads do not see the new rows.
+                stale[t.name] = stale_rows.checkpoint(eager=True)
             else:
                 delta = satellite_set_delta(rows, stored, t.key_column, model.audit.hdiff, model.audit.ldts)
             vault.append(t.name, delta)
