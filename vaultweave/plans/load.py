@@ -36,6 +36,7 @@ from vaultweave.operators.delta import (
     satellite_set_delta,
 )
 from vaultweave.operators.staging import target_columns, target_rows
+from vaultweave.session import shared_root
 from vaultweave.sinks.vault import Vault, create_model_tables
 
 
@@ -57,6 +58,7 @@ def load_batch(
     Tables are created when missing.
     """
     create_model_tables(vault, model, staged.schema)
+    shared_root(vault.spark)  # stale rows are checkpointed to the shared folder
     staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     stale: dict[str, DataFrame] = {}
     try:
