@@ -77,12 +77,8 @@ class Vault:
         self.spark.catalog.refreshTable(self.name(table))
 
     def read(self, table: str) -> DataFrame:
-        """The stored rows as of now.
-
-        The file listing is refreshed first: a write from another session (such
-        as a streaming micro-batch's) does not update this session's cached one.
-        """
-        self.spark.catalog.refreshTable(self.name(table))
+        """The stored rows.  Appends refresh this session's file listing, also when the
+        rows came from another session (such as a streaming micro-batch's)."""
         return self.spark.table(self.name(table))
 
     def drop(self, table: str) -> None:
