@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultweave.llm import bpe, copies, leaks, minhash, shards, toxicity, urls
+from vaultweave.llm import backoff, bpe, copies, leaks, minhash, repeats, shards, toxicity, urls
 from vaultweave.sources.tables import read_table
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
@@ -63,3 +63,15 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address lets it into the corpus, by rule or by lexical features."""
     return urls.judge(read_table(spark, folder, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document."""
+    return backoff.backoff_scores(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, what passages of 200 bytes and more that repeat anywhere take from it."""
+    cut = repeats.cut_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), 200)
+    return cut.select("row.doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
