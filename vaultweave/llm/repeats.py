@@ -186,10 +186,11 @@ def merge_surroundings(length: int):
     return run
 
 
-def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
+def repeated_ranges(texts: DataFrame, length: int, text_column: str) -> DataFrame:
     """``key``, ``first`` and ``last``: ranges of starts (last excluded) of strings that start elsewhere too.
 
-    ``texts`` has a long ``key``, equal only for equal texts, and a binary ``text`` without nulls.
+    ``texts`` has a long ``key``, equal only for equal texts, and whole documents as struct ``row``.  Every
+    join takes just these two columns, so Spark shuffles the documents once for all of them.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +201,8 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                text = text.as_py()
+            for key, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).field(text_column), batch.column(2).to_pylist()):
+                text = text.as_buffer().to_pybytes()
                 rows = [(w["anchor"], w["kinds"], key, w["start"], text[w["start"]:w["start"] + w["starts"] + length - 1]) for w in wanted]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if k == 4 else pa.int64()) for k, c in enumerate(zip(*rows))],
                                                  names=["anchor", "kinds", "key", "start", "text"])
@@ -212,7 +213,7 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
                 found = rolling(np.frombuffer(text, np.uint8), length)[0][:len(text) - length + 1].view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), key)), pa.array(start + np.arange(len(found)))], names=["string", "key", "first"])
 
-    found = texts.mapInArrow(runs, "key long, start long, starts long, anchor long, body long")
+    found = texts.select("key", F.coalesce(F.col("row")[text_column], F.lit("")).cast("binary").alias("text")).mapInArrow(runs, "key long, start long, starts long, anchor long, body long")
     twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     live = saved(found.join(twice, "anchor", "left_semi"))
     bodies = live.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "starts")).alias("at"))
@@ -220,9 +221,11 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
 
     mixed = bodies.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").join(bodies, "anchor")
     wanted = mixed.groupBy(F.col("at.key").alias("key")).agg(F.collect_list(F.struct("anchor", "kinds", "at.start", "at.starts")).alias("wanted"))
-    cut = saved(texts.join(wanted, "key").mapInArrow(surroundings, "anchor long, kinds long, key long, start long, text binary"))
+    cut = texts.join(wanted, "key").select("key", "row", "wanted").mapInArrow(surroundings, "anchor long, kinds long, key long, start long, text binary")
     merged = (cut.where(F.col("kinds") <= CROWDED).select("anchor", "key", "start", "text").repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(merge_surroundings(length), FOUND))
+    if mixed.where(F.col("kinds") > CROWDED).isEmpty():
+        return whole.unionByName(merged)
     single = cut.where(F.col("kinds") > CROWDED).select("key", "start", "text").mapInArrow(strings, "string long, key long, first long")
     crowded = single.join(single.groupBy("string").agg(F.count("*").alias("n")).where("n > 1"), "string", "left_semi").select("key", "first", (F.col("first") + 1).alias("last"))
     return whole.unionByName(merged).unionByName(crowded)
@@ -237,10 +240,8 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id", t
     """
     if length % WORD or length <= ANCHOR:
         raise ValueError(f"length must be a multiple of {WORD} above {ANCHOR}")
-    text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    key = F.xxhash64(text, F.col(id_column))
-    ranges = repeated_ranges(docs.select(key.alias("key"), text.alias("text")), length)
-    ranges = ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    texts = packed(docs, key=F.xxhash64(F.coalesce(F.col(text_column), F.lit("")), F.col(id_column)))
+    ranges = repeated_ranges(texts, length, text_column).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1, 16 << 20):
@@ -259,6 +260,7 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
                                               pa.array(kept, pa.binary())], names=["row", "n_bytes", "spans", "kept"])
 
-    rows = packed(docs, text=text, key=key).join(ranges, "key", "left").select("row", "text", "ranges")
+    text = F.coalesce(F.col("row")[text_column], F.lit("")).cast("binary")
+    rows = texts.join(ranges, "key", "left").select("row", text.alias("text"), "ranges")
     schema = rows.select("row", F.lit(0).cast("long").alias("n_bytes"), F.array().cast("array<struct<start:long,stop:long>>").alias("spans"), F.lit(b"").alias("kept")).schema
     return rows.mapInArrow(cut, schema)
