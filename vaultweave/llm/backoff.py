@@ -8,6 +8,7 @@ are taken out of the counts before it is scored, so it can't vouch for itself.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,21 +19,27 @@ from pyspark.sql import functions as F
 from vaultweave.llm.frames import slices
 from vaultweave.llm.words import PLAIN, WINDOW_BASE, Words, find_words, mix, text_bytes
 
-CHUNK_BYTES = 8 << 20  # of text in one chunk
-PART_BYTES = 12 << 20  # of text whose n-grams fall into one part
+CHUNK_BYTES = 6 << 20  # of text in one chunk
+PART_BYTES = 6 << 20  # of text whose n-grams fall into one part
 BACKOFF = 0.4
 
 
-def pack(values: np.ndarray, drop: int = 0) -> bytes:
-    """64-bit values byte plane by byte plane, which compresses well where neighbours are close; the lowest planes can go."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, drop:].T.tobytes()
+def pack(values: np.ndarray) -> bytes:
+    """Non-negative 64-bit values byte plane by byte plane, compressed; small values take little room."""
+    return zlib.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def unpack(data: bytes, drop: int = 0) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8 - drop, -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, drop:] = planes.T
-    return values.view("<u8").reshape(-1)
+def unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<u8").reshape(-1)
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Sorted values as steps from one to the next."""
+    return pack(np.diff(values, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data), dtype=np.uint64)
 
 
 def grams_of(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +48,7 @@ def grams_of(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
     rows = []
     for n in range(order):
         total = words.hashes if n == 0 else words.hashes + WINDOW_BASE * np.append(np.uint64(0), total[:-1])[:len(total)]
-        rows.append((mix(total + np.uint64(n)) >> np.uint64(8)) << np.uint64(8))
+        rows.append(mix(total + np.uint64(n)) >> np.uint64(8))
     return np.stack(rows), place >= np.arange(order)[:, None]
 
 
@@ -99,19 +106,19 @@ def backoff_scores(docs: DataFrame, order: int = 3, id_column: str = "doc_id", t
     chunks, parts = size // CHUNK_BYTES + 1, size // PART_BYTES + 1
     key = F.col(id_column)
     chunked = docs.select(F.pmod(F.xxhash64(key, text), F.lit(chunks)).alias("chunk"), key.alias("id"), text.alias("text"))
-    edges = np.array([k * 2**64 // parts for k in range(1, parts)], np.uint64)
+    edges = np.array([k * 2**56 // parts for k in range(1, parts)], np.uint64)
 
     def ask(chunk: pa.Table) -> pa.Table:
         grams, fits = grams_of(words_of(chunk), order)
         distinct, counts = np.unique(grams[fits], return_counts=True)
         cuts = np.searchsorted(distinct, edges)
-        rows = [(k, pack(g, 1), pack(c)) for k, (g, c) in enumerate(zip(np.split(distinct, cuts), np.split(counts, cuts))) if len(g)]
+        rows = [(k, pack_sorted(g), pack(c)) for k, (g, c) in enumerate(zip(np.split(distinct, cuts), np.split(counts, cuts))) if len(g)]
         part, packed_grams, packed_counts = zip(*rows) if rows else ((), (), ())
         return pa.table([pa.array(part, pa.int64()), pa.array([chunk["chunk"][0].as_py()] * len(part), pa.int64()),
                          pa.array(packed_grams, pa.binary()), pa.array(packed_counts, pa.binary())], names=["part", "chunk", "grams", "counts"])
 
     def total(part: pa.Table) -> pa.Table:
-        arrays = [unpack(g, 1) for g in part["grams"].to_pylist()]
+        arrays = [unpack_sorted(g) for g in part["grams"].to_pylist()]
         place = np.unique(np.concatenate(arrays), return_inverse=True)[1]
         counts = np.bincount(place, np.concatenate([unpack(c) for c in part["counts"].to_pylist()])).astype(np.uint64)
         answers = [pack(counts[p]) for p in np.split(place, np.cumsum([len(a) for a in arrays])[:-1])]
