@@ -28,9 +28,10 @@ from vaultweave.llm.frames import packed, saved, slices
 from vaultweave.llm.words import SPACED, WINDOW_BASE, find_words, mix, powers, text_bytes, windows
 
 SHINGLE, BANDS, ROWS = 5, 40, 5
+LINKED = 0.75  # similarity at which the signature filters still let all but 3 in 100,000 pairs through
 SLOTS = BANDS * ROWS
 BLOCK = 1024  # members of a bucket in one block of comparisons
-LOOKS_SIMILAR = 0.55  # share of equal slots; five standard deviations below the threshold
+UNION_SIZES = np.array([2, 10, 100, 200, 300, 500, 700, 1000, 2000, 4000, 10_000])
 FULL = np.uint64(2**64 - 1)
 
 
@@ -49,6 +50,19 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.
     return found << np.uint64(16), np.append(first, len(found))
 
 
+def spread(unions: np.ndarray, similarity: float, slots: int = SLOTS) -> np.ndarray:
+    """Standard deviation of the share of equal slots, for sets whose union has so many elements.
+
+    It is that of independent slots times a factor below 1, which the correlated permutations bring; the
+    factor is exact at UNION_SIZES and interpolated between.
+    """
+    k, known = np.arange(1, slots), []
+    for u in UNION_SIZES - 1:
+        steps = ((k + 1) / (slots - 1)) ** u * (k + 1) + ((k - 1) / (slots - 1)) ** u * (k - 1) - 2 * (k / (slots - 1)) ** u * k
+        known.append(1 - (np.exp((u + 1) * np.log(k / slots)) * steps).sum() / u)
+    return np.sqrt(similarity * (1 - similarity) / slots * np.interp(unions, UNION_SIZES, known))
+
+
 def superminhash(hashes: np.ndarray, first: np.ndarray, slots: int = SLOTS) -> np.ndarray:
     """SuperMinHash signatures of several sets at once.
 
@@ -144,8 +158,8 @@ def cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def block_pairs(rows: pa.Table, keys: np.ndarray) -> Iterator[list[pa.Array]]:
     if rows.num_rows < 2:
         return
-    ids, labels, sizes, part = (rows.column(k).to_numpy() for k in (3, 4, 5, 6))
-    slots = np.frombuffer(b"".join(rows.column(7).to_pylist()), np.uint8).reshape(-1, SLOTS)
+    ids, labels, sizes, part, band = (rows.column(k).to_numpy() for k in (3, 4, 5, 6, 7))
+    slots = np.frombuffer(b"".join(rows.column(8).to_pylist()), np.uint8).reshape(-1, SLOTS)
     for gap in range(1, rows.num_rows):
         same = (keys[:, gap:] == keys[:, :-gap]).all(axis=0)
         if not same.any():
@@ -154,7 +168,11 @@ def block_pairs(rows: pa.Table, keys: np.ndarray) -> Iterator[list[pa.Array]]:
         # a pair within one part of a bucket is compared only in the block of that part with itself
         i = i[(part[i] != part[i + gap]) | (keys[1, i] == keys[2, i])]
         i = i[4 * np.minimum(sizes[i], sizes[i + gap]) >= 3 * np.maximum(sizes[i], sizes[i + gap])]
-        i = i[(slots[i] == slots[i + gap]).mean(axis=1) >= LOOKS_SIMILAR] if len(i) else i
+        if len(i):
+            equal = slots[i] == slots[i + gap]
+            shared = equal.reshape(-1, BANDS, ROWS).all(axis=2)  # a pair counts in the first band that it shares
+            least = LINKED - 4 * spread((sizes[i] + sizes[i + gap]) / (1 + LINKED), LINKED)
+            i = i[(equal.mean(axis=1) >= least) & (shared.argmax(axis=1) == band[i])]
         if len(i):
             yield [pa.array(np.minimum(ids[i], ids[i + gap])), pa.array(np.maximum(ids[i], ids[i + gap]))]
 
@@ -165,13 +183,16 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Words are runs between white space, lower-cased in A-Z.  A text of one to four words has its whole
     sequence as only shingle; a null text or one without words has none and is linked with nothing.  Rows
     with a null id are left out, as no link can name them; repeated ids are one document in the grouping.
+    ``threshold`` is the least similarity in hundredths, 75 or more, which is what the filters are made for.
     """
+    if threshold < 100 * LINKED:
+        raise ValueError("threshold must be 75 or more")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     sketches = saved(texts.mapInArrow(sketch, "id long, n_shingles long, set_a long, set_b long, bands array<long>, slots binary"))
     some = sketches.where("n_shingles > 0")
     classes = some.groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("rep"), F.first("bands").alias("bands"), F.first("slots").alias("slots"))
 
-    in_bands = classes.select("rep", F.explode("bands").alias("bucket"))
+    in_bands = classes.select("rep", F.posexplode("bands").alias("band", "bucket"))
     shared = in_bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = saved(in_bands.join(shared, "bucket").distinct())
     popular = members.groupBy("rep").agg(F.sum("members").alias("popularity"))
@@ -188,7 +209,7 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     blocks = (placed.join(split, "bucket").join(classes.select("rep", "n_shingles", "slots"), "rep")
               .withColumn("part", F.pmod(F.xxhash64("rep"), parts).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-              .select("bucket", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "rep", "label", "n_shingles", "part", "slots"))
+              .select("bucket", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "rep", "label", "n_shingles", "part", "band", "slots"))
     more = (blocks.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
             .mapInArrow(cross_pairs, "a long, b long").distinct().join(starred, ["a", "b"], "left_anti"))
     labels = components(links.unionByName(confirmed(saved(more), texts, threshold)))
