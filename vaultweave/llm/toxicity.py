@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.llm.frames import packed, slices
+from vaultweave.llm.minhash import shingle_sets
 
 # Look-alike letters of Cyrillic and Greek, and digits and signs used for letters.
 LOOKALIKES = dict(zip("аеорсухіјѕһԁαεορνικτ", "aeopcyxijshdaeopvikt"))
@@ -83,6 +84,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, toxic: int, clean: int)
     return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
 
 
+def without_twins(sample: DataFrame) -> DataFrame:
+    """One text for each smallest shingle and label, so the rare words of a much-copied text don't look telling."""
+
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 0):
+            hashes, first = shingle_sets(batch.column(0))
+            least = np.append(hashes, np.uint64(0))[first[:-1]] & ~np.uint64(2**16 - 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least.view(np.int64))], names=["text", "toxic", "least"])
+
+    return sample.mapInArrow(smallest, "text string, toxic int, least long").dropDuplicates(["least", "toxic"]).drop("least")
+
+
 def learn(docs: DataFrame, labels: DataFrame, toxic: int = 2000, clean: int = 4000, harmless: tuple[str, ...] = HARMLESS) -> Lexicon:
     """A lexicon learned from labelled documents.
 
@@ -91,7 +104,7 @@ def learn(docs: DataFrame, labels: DataFrame, toxic: int = 2000, clean: int = 40
     documents is too high for chance among all terms seen.  Without toxic labels the lexicon is empty and
     every text scores near 0.
     """
-    sample = labelled_sample(docs, labels, toxic, clean).repartition(8).cache()
+    sample = without_twins(labelled_sample(docs, labels, toxic, clean)).cache()
     try:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, 0):
