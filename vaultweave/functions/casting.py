@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NUMERIC_TEXT = r"^[+-]?([0-9]{0,29})(\.([0-9]{0,9}))?$"
-DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NUMERIC_TEXT = r"^[+-]?([0-9]{0,29})(\.([0-9]{0,9}))?\z"
+DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
 def empty_as_null(c: Column) -> Column:
@@ -82,7 +82,7 @@ def cast_declared(text: Column, technical_type: str) -> Column:
 # HH:mm:ss, a fraction of 1 to 6 digits and a zone Z or +HH:MM / -HH:MM.
 SOURCE_TIME = (
     r"^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2})"
-    r"(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?$"
+    r"(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?\z"
 )
 
 

@@ -109,9 +109,7 @@ def add_double_text(df: DataFrame, src: str, out: str) -> DataFrame:
 
 def render_decimal(c: Column) -> Column:
     """Plain decimal digits without trailing fractional zeros or point: 4.5, 4."""
-    text = c.cast("string")
-    trimmed = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
-    return F.regexp_replace(trimmed, r"\.$", "")
+    return F.call_function("format_number", c, F.lit("0." + "#" * 38))
 
 
 def render_timestamp(c: Column, data_type: T.DataType) -> Column:

@@ -100,27 +100,18 @@ def key_completeness(accepted: DataFrame, model: Model) -> DataFrame:
     return wide.selectExpr(f"stack({len(model.tables)}, {stack}) as (target, kept_rows, dropped_rows)")
 
 
-def approx_keys_per_load(staged: DataFrame, model: Model, load_id: str, tables: Sequence[str],
-                         rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_keys_per_load(staged: DataFrame, model: Model, load_id: str, tables: Sequence[str], log_size: int = 14) -> DataFrame:
     """Estimated distinct keys per (load, target), for load monitoring at scale.
 
-    Each target counts rows whose key fields are all non-null.  Counts come from a
-    HyperLogLog++ sketch (relative standard deviation ``rsd``, combined map-side);
-    groups whose estimate is below ``exact_below`` are recounted exactly, which is
-    cheap because they are small.
+    Each target counts rows whose key fields are all non-null.  Counts come from theta
+    sketches of up to ``2 ** log_size`` keys, combined map-side: exact while a sketch
+    holds all its keys, and within about 1% beyond.
     """
     frames = []
     for name in tables:
-        t = model.table(name)
-        rows = staged.where(key_fields_present(model, name)).select(load_id, F.col(t.key_column).alias("_k"))
-        approx = rows.groupBy(load_id).agg(F.approx_count_distinct("_k", rsd).alias("_approx"))
-        small = approx.where(F.col("_approx") < exact_below).select(load_id)
-        exact = (rows.join(small, load_id, "left_semi").groupBy(load_id)
-                 .agg(F.count_distinct("_k").alias("_exact")))
-        frames.append(approx.join(exact, load_id, "left").select(
-            load_id, F.lit(name).alias("target"),
-            F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("approx_keys"),
-        ))
+        rows = staged.where(key_fields_present(model, name)).select(load_id, F.col(model.table(name).key_column).alias("_k"))
+        sketch = F.call_function("theta_sketch_estimate", F.call_function("theta_sketch_agg", F.col("_k"), F.lit(log_size)))
+        frames.append(rows.groupBy(load_id).agg(sketch.cast("double").alias("approx_keys")).select(load_id, F.lit(name).alias("target"), "approx_keys"))
     return _union(frames)
 
 

@@ -37,11 +37,14 @@ def satellite_set_delta(batch: DataFrame, stored: DataFrame, key: str, hdiff: st
     """Satellite delta without an ordering column.
 
     A key's distinct batch rows form a set; the whole set is inserted when its
-    HDIFF set differs from the set stored at the key's latest LDTS, else nothing.
+    HDIFF set differs from the newest stored set that is not later than the batch's
+    own LDTS, else nothing; so loading an earlier batch again inserts nothing.
     Sets are compared through fingerprints, never collected.
     """
     new_fp = set_fingerprint(batch, [key], hdiff, "n")
-    old_fp = set_fingerprint(latest_rows(stored.select(key, hdiff, ldts), key, ldts), [key], hdiff, "o")
+    until = batch.groupBy(key).agg(F.max(ldts).alias("_until"))
+    before = stored.select(key, hdiff, ldts).join(until, key).where(F.col(ldts) <= F.col("_until")).drop("_until")
+    old_fp = set_fingerprint(latest_rows(before, key, ldts), [key], hdiff, "o")
     changed = (
         new_fp.join(old_fp, key, "left")
         .where(

@@ -32,13 +32,13 @@ def event_type_changes(spark: SparkSession, folder: str) -> DataFrame:
 def event_changes_second_load(spark: SparkSession, folder: str, split_ts: str = SPLIT_TS) -> DataFrame:
     """Ordered satellite delta: events from ``split_ts`` on that change event_type.
 
-    The stored history is the compressed history before ``split_ts``; each user's
+    The stored history is the compressed history before ``split_ts``, events without a time first; each user's
     latest stored row is the predecessor of the user's first batch row.
     """
     prepare(spark)
     events = _history_input(spark, folder)
     split = F.lit(split_ts).cast("timestamp_ntz")
-    stored = satellite_changes(events.where(F.col("ts") < split), ["user_id"], ORDER, "event_type")
+    stored = satellite_changes(events.where(F.col("ts").isNull() | (F.col("ts") < split)), ["user_id"], ORDER, "event_type")
     batch = events.where(F.col("ts") >= split)
     inserts, _stale = satellite_ordered_delta(batch, stored, "user_id", ORDER, "event_type")
     return inserts.select(*HISTORY_COLS)

@@ -30,7 +30,6 @@ from vaultweave.model import HUB, LINK, SAT, Model
 from vaultweave.operators.dedup import dedup_rows, set_fingerprint
 from vaultweave.operators.delta import (
     hub_delta,
-    latest_rows,
     link_delta,
     satellite_ordered_delta,
     satellite_set_delta,
@@ -119,19 +118,22 @@ def load_deliveries(
 
 
 def _changed_sets(rows: DataFrame, stored: DataFrame, key: str, hdiff: str, ldts: str, load_id: str) -> DataFrame:
-    """Rows of the (key, delivery) sets that differ from the key's previous set."""
+    """Rows of the (key, delivery) sets that differ from the key's previous set.
+
+    Stored sets stand at their own LDTS, ahead of deliveries with the same one, so
+    loading any delivery again inserts nothing.
+    """
     new_fp = set_fingerprint(rows, [key, load_id], hdiff).join(
         rows.groupBy(key, load_id).agg(F.min(ldts).alias("_ldts")), [key, load_id]
     ).withColumn("_new", F.lit(1))
-    old = latest_rows(stored.select(key, hdiff, ldts), key, ldts)
     old_fp = (
-        set_fingerprint(old, [key], hdiff)
+        set_fingerprint(stored.select(key, hdiff, ldts), [key, ldts], hdiff)
         .join(new_fp.select(key).distinct(), key, "left_semi")
         .select(key, F.lit(None).cast(rows.schema[load_id].dataType).alias(load_id), "fp_n", "fp_x1", "fp_x2",
-                F.lit(None).cast("timestamp").alias("_ldts"), F.lit(0).alias("_new"))
+                F.col(ldts).alias("_ldts"), F.lit(0).alias("_new"))
     )
     seq = new_fp.unionByName(old_fp)
-    w = Window.partitionBy(key).orderBy("_new", "_ldts", load_id)
+    w = Window.partitionBy(key).orderBy("_ldts", "_new", load_id)
     fp = F.struct("fp_n", "fp_x1", "fp_x2")
     changed = (
         seq.withColumn("_prev", F.lag(fp).over(w))
@@ -149,7 +151,8 @@ def stored_rows(vault: Vault, model: Model, tables: Sequence[str] | None = None)
 
 
 def quarantine(vault: Vault, table: str, rejects: DataFrame) -> None:
-    """Write rejected rows to a quarantine table (created on first use)."""
+    """Write rejected rows to a quarantine table (created on first use), leaving out those it holds already."""
     if not vault.exists(table):
         vault.create(table, rejects.schema, partition=None)
-    vault.append(table, rejects)
+    stored = vault.read(table)
+    vault.append(table, rejects.select(*stored.columns).exceptAll(stored))

@@ -220,7 +220,7 @@ def new_customers_since(spark: SparkSession, folder: str, split_day: str = SPLIT
     earlier = stage(orders.where(_before("o_orderdate", split_day)).select("o_custkey"), CUSTOMER_HUB_MODEL,
                     stamp("orders", utc(2023, 12, 31), 1703980800))
     load_batch(vault, CUSTOMER_HUB_MODEL, earlier)
-    batch = stage(orders.where(_not_before("o_orderdate", split_day)).select("o_custkey"), CUSTOMER_HUB_MODEL,
+    batch = stage(orders.where(~_before("o_orderdate", split_day)).select("o_custkey"), CUSTOMER_HUB_MODEL,
                   stamp("orders"))
     rows = target_rows(batch, CUSTOMER_HUB_MODEL, "customer_hub")
     return hub_delta(rows, vault.read("customer_hub"), "hk_customer")

@@ -34,11 +34,11 @@ def normalise_codepage(cp: Column) -> Column:
 
 
 def decode_text(raw: Column, codepage: Column) -> Column:
-    """Bytes to text in the given code page; undecodable UTF-8 becomes U+FFFD."""
+    """Bytes to text in the given code page (null: UTF-8); undecodable UTF-8 becomes U+FFFD, an unknown page is an error."""
     cp = normalise_codepage(codepage)
     return (F.when(cp == "ISO-8859-1", F.decode(raw, "ISO-8859-1"))
-            .when(cp == "UTF-8", F.make_valid_utf8(raw.cast("string")))
-            .otherwise(F.make_valid_utf8(raw.cast("string"))))
+            .when(cp.isNull() | (cp == "UTF-8"), F.make_valid_utf8(raw.cast("string")))
+            .otherwise(F.raise_error(F.concat(F.lit("unknown code page "), codepage)).cast("string")))
 
 
 def decode_lines(lines: DataFrame, files: DataFrame, file_id: str = "file_id", codepage: str = "codepage") -> DataFrame:
@@ -56,7 +56,7 @@ def decode_lines(lines: DataFrame, files: DataFrame, file_id: str = "file_id", c
 def clean_line(text: Column, line_no: Column) -> Column:
     """A decoded line without the byte order mark of line 1 and without one final carriage return."""
     text = F.when(line_no == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def split_file_lines(files: DataFrame, dialects: DataFrame, file_id: str = "file_id", content: str = "content",
