@@ -323,3 +323,26 @@ def movie_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     staged = _initial_staged(spark, folder)
     targets = [t for t in MOVIE_MODEL.tables if t.stereotype != "sat"]
     return key_collisions(staged, MOVIE_MODEL, [t.name for t in targets])
+
+
+def quarantine_summary(files: DataFrame, records: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per delivery, how many records it holds, how many are malformed or rejected, and failed casts by field.
+
+    A record that fails in two fields counts in both, but once as rejected.
+    """
+    fields = [n for n, kind in MOVIE_TYPES.items() if kind != "STRING"]
+    failed = rejects.groupBy("file_id").agg(
+        F.count_if(F.col("reason") == "malformed").alias("n_malformed"), F.count_distinct("line_no").alias("n_rejected"),
+        *[F.count_if(F.col("field") == n).alias(f"failed_{n}") for n in fields])
+    counts = records.groupBy("file_id").agg(F.count("*").alias("n_records"))
+    found = files.select("file_id", "delivered_at").join(counts, "file_id", "left").join(failed, "file_id", "left").fillna(0)
+    order = ["rank", "year", "rating", "budget", "box_office"]
+    return found.select("file_id", "delivered_at", "n_records", "n_malformed", "n_rejected", *[f"failed_{n}" for n in order])
+
+
+def movie_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed quality of every movie delivery, from the quarantine of rejected records."""
+    vault, files = new_vault(spark, "movie_quality"), movie_deliveries(spark, folder)
+    records = records_from_lines(movie_lines(spark, folder), files).persist()
+    quarantine(vault, QUARANTINE, record_rejects(records))
+    return quarantine_summary(files, records, vault.read(QUARANTINE))

@@ -370,3 +370,19 @@ def stream_review_files(spark: SparkSession, base: str, vault: Vault, checkpoint
     q = (review_file_stream(spark, base, pattern).writeStream.foreachBatch(handle)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+
+
+def with_validity(sat: DataFrame, key: str) -> DataFrame:
+    """Satellite rows with ``valid_to``, the LDTS of their key's next set (null for the current one)."""
+    sets = sat.select(key, "LDTS").distinct()
+    ends = sets.withColumn("valid_to", F.lead("LDTS").over(Window.partitionBy(key).orderBy("LDTS")))
+    return sat.join(ends, [key, "LDTS"])
+
+
+def review_sat_effectivity(spark: SparkSession, folder: str) -> DataFrame:
+    """The review satellite stored with the end of each set's validity, for reads at any point in time."""
+    vault, key = loaded_review_vault(spark, folder), "lk_rkggl_job_review"
+    rows = with_validity(vault.read(SAT), key).select(key, *SAT_ATTRIBUTES, "HDIFF", "LDTS", "valid_to")
+    vault.create(f"{SAT}_validity", rows.schema, partition=None)
+    vault.append(f"{SAT}_validity", rows)
+    return vault.read(f"{SAT}_validity")
