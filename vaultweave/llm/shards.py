@@ -58,6 +58,7 @@ def size_shards(docs: DataFrame, shards: int = 16, id_column: str = "doc_id", te
     line = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # over at most 2 * RANGES rows
     ranges = (ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
               .select("range", F.coalesce(F.sum("bytes").over(line), F.lit(0)).alias("bytes_before"), F.coalesce(F.sum("rows").over(line), F.lit(0)).alias("rows_before")))
+    ranges = saved(ranges)  # a small table of its own, so the optimizer can't move the join's expressions below its windows
     within = Window.partitionBy("range").orderBy("high", "low", "id")
     middle = F.col("bytes_before") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
     placed = ranged.join(F.broadcast(ranges), "range").select(
