@@ -20,7 +20,7 @@ leaves a satellite row without its parent; a re-run repairs the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -50,9 +50,13 @@ def load_batch(
     staged: DataFrame,
     tables: Iterable[str] | None = None,
     loaded_through=None,
+    set_aside: Callable[[str, DataFrame], None] | None = None,
 ) -> dict[str, DataFrame]:
     """Load one staged batch; returns the stale rows of ordered satellites, by table.
 
+    ``set_aside(table, rows)`` stores them before the satellite's own rows, so that a
+    load stopped between the two loses none.
+
     ``staged`` carries key and audit columns (see :func:`vaultweave.operators.staging.stage`).
     Tables are created when missing.
     """
@@ -75,6 +79,8 @@ def load_batch(
                 # Stale rows are judged against the table before this append; an eager
                 # checkpoint fixes them so that later reads do not see the new rows.
                 stale[t.name] = stale_rows.checkpoint(eager=True)
+                if set_aside:
+                    set_aside(t.name, stale[t.name])
             else:
                 delta = satellite_set_delta(rows, stored, t.key_column, model.audit.hdiff, model.audit.ldts)
             vault.append(t.name, delta)

@@ -63,7 +63,10 @@ class Vault:
         return self.spark.table(self.name(table)).columns
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Append rows by column name; fail, writing nothing, when the table is missing."""
+        """Append rows by column name.
+
+        Fails, writing nothing, when the table is missing or when its columns are not those of ``rows``.
+        """
         if not self.exists(table):
             raise VaultTableMissing(f"vault table {self.database}.{table} does not exist")
         cols = self.columns(table)
@@ -72,6 +75,9 @@ class Vault:
         missing = [c for c in cols if c not in rows.columns]
         if missing:
             raise ValueError(f"rows for {table} lack columns {missing}")
+        unknown = [c for c in rows.columns if c not in cols]
+        if unknown:
+            raise ValueError(f"vault table {table} lacks columns {unknown}")
         # rebalance evens out file sizes, splitting hot partitions, before the write
         rows.select(*[F.col(f"`{c}`") for c in cols]).hint("rebalance").write.insertInto(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))

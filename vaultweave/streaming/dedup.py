@@ -1,13 +1,10 @@
-"""Streaming deduplication with watermarks and checkpointed, exactly-once sinks.
-
-* :func:`window_dedup` keeps one row per key in each tumbling window of event
-  time.  The window start is the event-time column the watermark runs on, so
-  state for a window is dropped once the watermark passes it.
-* :func:`message_dedup` passes each message id once, turning at-least-once
-  delivery into exactly-once; copies must arrive within the watermark delay.
-* :func:`run_available` runs a streaming frame over all available input into a
-  Parquet sink folder with a checkpoint, so a restart continues where it
-  stopped and a replayed batch is not written twice.
+"""Streaming deduplication that does not depend on how the stream is cut into batches.
+
+Each micro-batch is compared with the rows its sink already holds, so a row that
+arrives late, out of order, after a restart or in a replayed batch is neither lost
+nor written twice.  The watermark's length bounds how far apart copies may lie, and
+with it the part of the sink that a batch is compared with; no row is dropped for
+being older than the watermark.
 """
 
 from __future__ import annotations
@@ -18,33 +15,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def window_dedup(
-    stream: DataFrame,
-    time_col: str,
-    keys: Sequence[str],
-    width: str = "15 seconds",
-    watermark: str = "15 seconds",
-) -> DataFrame:
-    """One row per (tumbling window, key): window_start, window_end and the keys.
+def windowed_keys(stream: DataFrame, time_col: str, keys: Sequence[str], width: str = "15 seconds") -> DataFrame:
+    """The tumbling window and the keys of each row: window_start, window_end, ``keys``.
 
-    Windows are aligned to the epoch, start inclusive and end exclusive.  Null key
-    values form one key.  ``watermark`` must be at least one window long.
+    Windows are aligned to the epoch, start inclusive and end exclusive.
     """
     w = F.window(F.col(time_col), width)
-    framed = stream.select(w.start.alias("window_start"), w.end.alias("window_end"), *keys)
-    return framed.withWatermark("window_start", watermark).dropDuplicates(["window_start", *keys])
+    return stream.select(w.start.alias("window_start"), w.end.alias("window_end"), *keys)
 
 
-def message_dedup(stream: DataFrame, id_col: str, time_col: str, delay: str = "1 minute") -> DataFrame:
-    """Pass the first copy of each message id seen within ``delay`` of event time."""
-    return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([id_col])
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str], time_col: str, delay: str) -> DataFrame:
+    """One row per key of ``batch`` that ``stored`` does not hold; null keys equal each other.
 
+    Copies lie at most ``delay`` apart in ``time_col``, so only that stretch of
+    ``stored`` is read.  Rows without a time may match any row, and then all of it is.
+    """
+    t = F.col(time_col).cast("timestamp")
+    lo, hi, untimed = batch.agg(F.unix_micros(F.min(t)), F.unix_micros(F.max(t)), F.count_if(t.isNull())).first()
+    if lo is not None and not untimed:
+        span = F.expr(f"INTERVAL {delay}")
+        near = t.between(F.timestamp_micros(F.lit(lo)) - span, F.timestamp_micros(F.lit(hi)) + span)
+        stored = stored.where(near | t.isNull())
+    one = batch.dropDuplicates(list(keys)).alias("b")
+    held = stored.select(*keys).alias("s")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(f"b.{k}").eqNullSafe(F.col(f"s.{k}"))
+    return one.join(held, same, "left_anti")
+
+
+def run_distinct(stream: DataFrame, keys: Sequence[str], time_col: str, delay: str, sink: str, checkpoint: str) -> None:
+    """Write one row per key of all available input to a Parquet folder, then stop.
+
+    A restart resumes from ``checkpoint``; ``delay`` is the watermark on ``time_col``.
+    """
+    stream.sparkSession.createDataFrame([], stream.schema).write.mode("ignore").parquet(sink)
 
-def run_available(frame: DataFrame, sink: str, checkpoint: str, output_mode: str = "append") -> None:
-    """Process all available input into a Parquet folder, then stop; restarts resume from ``checkpoint``."""
-    q = (frame.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-         .outputMode(output_mode).trigger(availableNow=True).start())
-    q.awaitTermination()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            stored = batch.sparkSession.read.schema(stream.schema).parquet(sink)
+            unseen(batch, stored, keys, time_col, delay).write.mode("append").parquet(sink)
+        finally:
+            batch.unpersist()
+
+    run_batches(stream.withWatermark(time_col, delay), write, checkpoint)
 
 
 def run_batches(frame: DataFrame, handler, checkpoint: str) -> None:
