@@ -1,6 +1,8 @@
 import csv
 import io
+import random
 
+from vaultweave.sources import lines as line_files
 from vaultweave.sources.lines import decode_lines, parse_records, skip_preamble
 
 COLUMNS = ("a", "b", "c")
@@ -52,3 +54,17 @@ def test_records_match_python_csv(spark):
 
     assert got == expected(1, f1, ",", 1) + expected(2, f2, "\t", 0)
     assert [r.line_no for r in recs if r.file_id == 1] == [3, 4, 7, 8]
+
+
+def test_quotes_across_buckets_match_python_csv(spark, monkeypatch):
+    # made-up files of random cells: quotes inside bare cells, text after closing quotes, cells over many lines
+    monkeypatch.setattr(line_files, "LINE_BUCKET", 3)
+    draw = random.Random(5)
+    cells = ["x", "", '5" disk', '"a, b"', '"say ""hi"""', '"one\ntwo"', '"\n\n,\n"', '"q"tail', '"', '""', 'a"b"c', " ", '"1\n""\n2"']
+    texts = {n: "a,b,c\n" + "\n".join(",".join(draw.choice(cells) for _ in range(draw.choice([1, 3, 3, 3]))) for _ in range(40)) for n in range(12)}
+    lines = spark.createDataFrame([row for n, t in texts.items() for row in _lines(spark, n, t.encode())], "file_id bigint, line_no bigint, raw binary")
+    recs = parse_records(lines, _files(spark, [(n, None, ",", "0") for n in texts]), COLUMNS).orderBy("file_id", "line_no").collect()
+    for n, text in texts.items():
+        expected = [r for r in csv.reader(io.StringIO(text, newline="")) if r not in ([], [" "])][1:]  # without blank lines
+        got = [[r.a, r.b, r.c] if not r.malformed else None for r in recs if r.file_id == n]
+        assert got == [[c or None for c in r] if len(r) == 3 else None for r in expected]

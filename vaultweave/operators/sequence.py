@@ -2,8 +2,7 @@
 
 A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to one
 task.  Here each key's sequence is cut into buckets (a caller-supplied column
-that grows with the order, such as the day of a timestamp or a line number
-divided by a chunk size).  Rows are windowed per (key, bucket); a small
+that grows with the order, such as the day of a timestamp).  Rows are windowed per (key, bucket); a small
 per-bucket summary, one row per (key, bucket), carries the value across bucket
 borders.  Results equal the unbucketed window exactly.
 """
@@ -70,39 +69,6 @@ def previous_value(
     )
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column, out: str) -> DataFrame:
-    """Add ``out`` = inclusive running sum of ``value`` per key in ``order``."""
-    keys, order = list(keys), list(order)
-    b = _with_bucket(df, bucket)
-    w_in = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = b.withColumn("_seq_local", F.sum(value).over(w_in))
-    per_bucket = b.groupBy(*keys, _B).agg(F.sum(value).alias("_seq_bsum"))
-    w_b = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, _B, F.coalesce(F.sum("_seq_bsum").over(w_b), F.lit(0)).alias("_seq_carry"))
-    return _join_null_safe(local, carry, [*keys, _B]).select(
-        *[F.col(f"`{c}`") for c in df.columns], (F.col("_seq_local") + F.col("_seq_carry")).alias(out)
-    )
-
-
-def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column, out: str) -> DataFrame:
-    """Add ``out`` = inclusive running maximum of ``value`` per key in ``order`` (nulls skipped)."""
-    keys, order = list(keys), list(order)
-    b = _with_bucket(df, bucket)
-    w_in = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = b.withColumn("_seq_local", F.max(value).over(w_in))
-    per_bucket = b.groupBy(*keys, _B).agg(F.max(value).alias("_seq_bmax"))
-    w_b = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, _B, F.max("_seq_bmax").over(w_b).alias("_seq_carry"))
-    return _join_null_safe(local, carry, [*keys, _B]).select(
-        *[F.col(f"`{c}`") for c in df.columns], F.greatest(F.col("_seq_local"), F.col("_seq_carry")).alias(out)
-    )
-
-
 def day_bucket(ts: str) -> Column:
     """Bucket of a timestamp sequence: its day."""
     return F.date_trunc("day", F.col(ts))
-
-
-def chunk_bucket(n: str, size: int = 4096) -> Column:
-    """Bucket of an integer sequence such as line numbers."""
-    return F.floor(F.col(n) / F.lit(size))

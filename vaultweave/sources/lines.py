@@ -5,8 +5,8 @@ per file with its dialect (code page, separator, preamble length).  Everything
 is distributed over lines, never over whole files, so one huge file is spread
 over many tasks:
 
-* quote state at each line comes from a running count of quote characters per
-  file, computed in line-number buckets (see :mod:`vaultweave.operators.sequence`);
+* each line passes the quote state on, flips it or sets it; these effects are combined
+  in buckets of line numbers, and one row per bucket carries the state across borders;
 * a record is the run of lines from a line that starts outside quotes to the next
   such line; only those few lines are grouped together;
 * cells are split by one regular expression with possessive quantifiers, so very
@@ -17,11 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultweave.operators.sequence import chunk_bucket, running_max, running_sum
-
 LINE_BUCKET = 4096
 
 
@@ -81,13 +79,26 @@ def skip_preamble(lines: DataFrame, files: DataFrame, file_id: str = "file_id",
     return sel.where(F.col("line_no") > F.col("_skip")).select(*lines.columns)
 
 
+def _separator(sep: Column) -> tuple[Column, Column]:
+    """Regexes for the separator and for a run of other characters."""
+    literal = F.concat(F.lit(r"\Q"), sep, F.lit(r"\E"))
+    return literal, F.concat(F.lit("[^"), literal, F.lit("]*+"))
+
+
 def _cell_pattern(sep: Column) -> Column:
     """Regex for one cell preceded by the separator: quoted (with doubled quotes) or bare."""
-    in_class = F.regexp_replace(sep, r"([\\\]\[\^\-])", r"\\\\$1")
-    return F.concat(
-        F.lit(r"\Q"), sep, F.lit(r"\E"),
-        F.lit(r'("(?:[^"]++|"")*+"|[^'), in_class, F.lit(r"]*+)"),
-    )
+    literal, others = _separator(sep)
+    return F.concat(literal, F.lit(r'("(?:[^"]++|"")*+(?:"'), others, F.lit(r"|\z)|"), others, F.lit(")"))
+
+
+def ends_in_quotes(text: Column, sep: Column) -> Column:
+    """Whether a quoted cell is still open where ``text`` ends.
+
+    Only a quote at the start of a cell opens it, and the next single quote closes it; other quotes are text.
+    """
+    literal, others = _separator(sep)
+    whole_cells = F.concat(F.lit(r'\A(?:(?:"(?:[^"]++|"")*+"'), others, F.lit(r'|(?!")'), others, F.lit(")"), literal, F.lit(")*+"))
+    return F.regexp_count(text, F.concat(whole_cells, F.lit(r'"(?:[^"]++|"")*+\z'))) > 0
 
 
 def split_cells(text: Column, sep: Column) -> Column:
@@ -96,14 +107,14 @@ def split_cells(text: Column, sep: Column) -> Column:
 
 
 def unquote(cell: Column) -> Column:
-    """Cell text: outer quotes removed and doubled quotes made single; empty is null."""
-    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
-    inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(quoted, inner).otherwise(cell)
+    """Cell text: outer quotes removed and doubled quotes made single, then what follows the quotes; empty is null."""
+    parts = r'(?s)\A"((?:[^"]++|"")*+)(?:"(.*))?\z'
+    inner = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
+    value = F.when(cell.startswith('"'), F.concat(inner, F.regexp_extract(cell, parts, 2))).otherwise(cell)
     return F.when(value == "", F.lit(None)).otherwise(value)
 
 
-def assemble_records(text_lines: DataFrame, header_line: Column, file_id: str = "file_id") -> DataFrame:
+def assemble_records(text_lines: DataFrame, header_line: Column, sep: Column, file_id: str = "file_id") -> DataFrame:
     """Group data lines into records: (file_id, line_no of first line, record text, n_lines).
 
     ``text_lines`` holds (file_id, line_no, text) after the preamble; lines for
@@ -111,21 +122,42 @@ def assemble_records(text_lines: DataFrame, header_line: Column, file_id: str =
     when it begins outside quotes; blank lines outside quotes are not records.
     Lines of one record are joined by LF.
     """
-    data = text_lines.where(~header_line).select(file_id, "line_no", "text")
-    # Record boundaries are found on a slim frame (no text): quote parity and
-    # blankness per line.  The text joins back once, for the final grouping.
-    quotes = (F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))) % 2
-    slim = data.select(file_id, "line_no", quotes.alias("_q"), (F.trim(F.col("text")) == "").alias("_blank"))
-    bucket = chunk_bucket("line_no", LINE_BUCKET)
-    with_parity = running_sum(slim, [file_id], ["line_no"], "_q", bucket, "_q_incl")
-    open_before = (F.col("_q_incl") - F.col("_q")) % 2 == 1
-    starts = with_parity.withColumn("_start", F.when(~open_before, F.col("line_no")))
-    # a blank line outside quotes is dropped, and it does not start a record
-    starts = starts.where(~(F.col("_start").isNotNull() & F.col("_blank")))
-    with_rec = running_max(starts.select(file_id, "line_no", "_start"), [file_id], ["line_no"], "_start",
-                           chunk_bucket("line_no", LINE_BUCKET), "_rec")
-    owned = with_rec.where(F.col("_rec").isNotNull()).select(file_id, "line_no", "_rec")
-    recs = data.join(owned, [file_id, "line_no"]).groupBy(file_id, "_rec").agg(
+    text = F.col("text")
+    quoted = text.contains('"')
+    inside_after = F.when(quoted & ends_in_quotes(text, sep), 1).otherwise(0)  # if the line begins outside quotes
+    still_inside = F.when(quoted & ~ends_in_quotes(F.concat(F.lit('"'), text), sep), 0).otherwise(2)  # if it begins inside
+    lines = text_lines.where(~header_line).select(
+        file_id, "line_no", "text", F.floor(F.col("line_no") / LINE_BUCKET).alias("_bucket"), (F.trim(text) == "").alias("_blank"),
+        (inside_after + still_inside).alias("_effect"))  # 0: outside after it, 1: flips, 2: stays as it was, 3: inside after it
+
+    # The state before a line is the last one set plus the flips since, modulo 2.  ``_set`` keeps that sum
+    # without its flips, behind the number of the line, so that a maximum finds the last.
+    here = Window.partitionBy(file_id, "_bucket").orderBy("line_no")
+    before = here.rowsBetween(Window.unboundedPreceding, -1)
+    flip = F.when(F.col("_effect") == 1, 1)
+    lines = lines.withColumn("_flips", F.count(flip).over(before))
+    lines = lines.withColumn("_set", F.when(F.col("_effect").isin(0, 3), F.col("line_no") * 2 + (F.col("_effect") + F.col("_flips")) % 2))
+    lines = lines.withColumn("_last_set", F.max("_set").over(before))
+
+    def start(entry: Column) -> Column:
+        """The line's number if it starts a record, given the state its bucket is entered in."""
+        outside = (F.coalesce(F.col("_last_set"), entry) + F.col("_flips")) % 2 == 0
+        return F.when(outside & ~F.col("_blank"), F.col("line_no"))
+
+    buckets = lines.groupBy(file_id, "_bucket").agg(
+        F.count(flip).alias("_flips"), F.max("_set").alias("_set"),
+        F.max(start(F.lit(0))).alias("_start_0"), F.max(start(F.lit(1))).alias("_start_1"))
+    earlier = Window.partitionBy(file_id).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_past", F.coalesce(F.sum("_flips").over(earlier), F.lit(0)))
+    last_set = F.max(F.col("_set") - F.col("_set") % 2 + (F.col("_set") + F.col("_past")) % 2).over(earlier)
+    buckets = buckets.withColumn("_entry", (F.coalesce(last_set, F.lit(0)) + F.col("_past")) % 2)
+    last_start = F.max(F.when(F.col("_entry") == 0, F.col("_start_0")).otherwise(F.col("_start_1"))).over(earlier)
+    buckets = buckets.select(file_id, "_bucket", "_entry", last_start.alias("_open"))
+
+    lines = lines.join(buckets, [file_id, "_bucket"]).withColumn("_start", start(F.col("_entry")))
+    lines = lines.withColumn("_rec", F.greatest(F.max("_start").over(here), F.col("_open")))
+    outside = (F.coalesce(F.col("_last_set"), F.col("_entry")) + F.col("_flips")) % 2 == 0
+    recs = lines.where(~(outside & F.col("_blank"))).groupBy(file_id, "_rec").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_lines")
     )
     return recs.select(
@@ -176,7 +208,7 @@ def parse_text_records(
     headers = kept.where(header_line).select(
         file_id, F.transform(split_cells(F.col("text"), F.col("_sep")), lambda c: F.trim(unquote(c))).alias("_header")
     )
-    records = assemble_records(kept, header_line, file_id)
+    records = assemble_records(kept, header_line, F.col("_sep"), file_id)
     recs = records.join(meta.select(file_id, "_sep"), file_id).join(headers, file_id, "left")
     # Exploding a one-element array computes the cells once per record: later
     # projections and pushed-down filters refer to the result, instead of Catalyst
