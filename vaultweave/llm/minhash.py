@@ -30,6 +30,8 @@ from vaultweave.llm.words import SPACED, WINDOW_BASE, find_words, mix, powers, t
 SHINGLE, BANDS, ROWS = 5, 40, 5
 LINKED = 0.75  # similarity at which the signature filters still let all but 3 in 100,000 pairs through
 SLOTS = BANDS * ROWS
+ELEMENTS = 1 << 17  # elements whose permutations are held at once, 200 bytes each
+TEXT_BYTES = 1 << 20  # bytes of text hashed at once; numpy needs about 50 times as much
 BLOCK = 1024  # members of a bucket in one block of comparisons
 UNION_SIZES = np.array([2, 10, 100, 200, 300, 500, 700, 1000, 2000, 4000, 10_000])
 FULL = np.uint64(2**64 - 1)
@@ -72,30 +74,37 @@ def superminhash(hashes: np.ndarray, first: np.ndarray, slots: int = SLOTS) -> n
     """
     hashes = mix(hashes >> np.uint64(16))
     signature = np.full((len(first) - 1, slots), FULL, np.uint64)
-    doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    sets = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    for at in range(0, len(hashes), ELEMENTS):
+        some = sets[at:at + ELEMENTS]
+        visit(signature[some[0]:some[-1] + 1], hashes[at:at + ELEMENTS], some - some[0])
+    return signature
+
+
+def visit(signature: np.ndarray, hashes: np.ndarray, sets: np.ndarray) -> None:
+    """Lets elements visit the slots of their sets' signatures."""
+    slots = signature.shape[1]
     order, steps = None, mix(np.arange(1, slots + 1, dtype=np.uint64))
     for step in range(slots):
         if not len(hashes):
-            break
+            return
         random = mix(hashes + steps[step])
         pick = step + (random % np.uint64(slots - step)).astype(np.int64)
         every = np.arange(len(hashes))
         slot = pick if order is None else order[every, pick].astype(np.int64)
-        np.minimum.at(signature.reshape(-1), doc * slots + slot, (np.uint64(step) << np.uint64(56)) | (random >> np.uint64(8)))
-        open_sets = (signature >> np.uint64(56)).max(axis=1) > step
-        left = open_sets[doc]
+        np.minimum.at(signature.reshape(-1), sets * slots + slot, (np.uint64(step) << np.uint64(56)) | (random >> np.uint64(8)))
+        left = ((signature >> np.uint64(56)).max(axis=1) > step)[sets]
         if order is None:
             order = np.tile(np.arange(slots, dtype=np.uint8), (int(left.sum()), 1))
         else:
             order = order[left]
         order[np.arange(len(order)), pick[left]] = order[:, step]
-        hashes, doc = hashes[left], doc[left]
-    return signature
+        hashes, sets = hashes[left], sets[left]
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each text: set size, two fingerprints of the set, a hash of each band, and one byte of each slot."""
-    for batch in slices(batches, 1, 2 << 20):
+    for batch in slices(batches, 1, TEXT_BYTES):
         hashes, first = shingle_sets(batch.column(1))
         sizes = np.diff(first)
         sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ salt), dtype=np.uint64)]) for salt in (WINDOW_BASE, ~WINDOW_BASE)]
@@ -109,7 +118,7 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 1):
+    for batch in slices(batches, 1, TEXT_BYTES):
         hashes, first = shingle_sets(batch.column(1))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([hashes[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())],
                                          names=["id", "shingles"])
