@@ -20,7 +20,8 @@ leaves a satellite row without its parent; a re-run repairs the rest.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -39,6 +40,16 @@ from vaultweave.session import shared_root
 from vaultweave.sinks.vault import Vault, create_model_tables
 
 
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """Keeps the rows on the executors while several tables are written from them."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _selected(model: Model, tables: Iterable[str] | None):
     wanted = None if tables is None else set(tables)
     return [t for t in model.load_order() if wanted is None or t.name in wanted]

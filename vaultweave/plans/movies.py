@@ -28,7 +28,7 @@ from vaultweave.operators.checks import key_collisions
 from vaultweave.operators.delta import latest_rows
 from vaultweave.operators.staging import stage, target_rows
 from vaultweave.plans.common import new_vault, stamp
-from vaultweave.plans.load import load_batch, load_deliveries, quarantine, stored_rows
+from vaultweave.plans.load import computed_once, load_batch, load_deliveries, quarantine, stored_rows
 from vaultweave.session import prepare
 from vaultweave.sinks.vault import Vault, full_refresh
 from vaultweave.sources.files import read_files, stream_files
@@ -250,9 +250,9 @@ def movie_cert_link(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_initial(vault: Vault, lines: DataFrame, files: DataFrame, load: LoadStamp) -> None:
     """Quarantine rejects, create the six tables if missing, and load all records as one batch."""
-    recs = records_from_lines(lines, files)
-    quarantine(vault, QUARANTINE, record_rejects(recs))
-    load_batch(vault, MOVIE_MODEL, stage(typed_records(recs), MOVIE_MODEL, load))
+    with computed_once(records_from_lines(lines, files)) as recs:
+        quarantine(vault, QUARANTINE, record_rejects(recs))
+        load_batch(vault, MOVIE_MODEL, stage(typed_records(recs), MOVIE_MODEL, load))
 
 
 def first_load_movie_vault(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,13 +264,14 @@ def first_load_movie_vault(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_movie_vault(vault: Vault, lines: DataFrame, files: DataFrame, load: LoadStamp) -> None:
     """Drop only the movie model's tables, recreate them partitioned, and reload from the source."""
-    recs = records_from_lines(lines, files)
-    staged = stage(typed_records(recs), MOVIE_MODEL, load)
-    rows = {t.name: target_rows(staged, MOVIE_MODEL, t.name) for t in MOVIE_MODEL.tables}
-    full_refresh(vault, MOVIE_MODEL, staged.schema, rows)
-    # the rejects are rebuilt with the tables, so a second refresh leaves the same quarantine
-    vault.drop(QUARANTINE)
-    quarantine(vault, QUARANTINE, record_rejects(recs))
+    with computed_once(records_from_lines(lines, files)) as recs:
+        recs.count()  # the old tables go only once the source has been parsed
+        staged = stage(typed_records(recs), MOVIE_MODEL, load)
+        rows = {t.name: target_rows(staged, MOVIE_MODEL, t.name) for t in MOVIE_MODEL.tables}
+        full_refresh(vault, MOVIE_MODEL, staged.schema, rows)
+        # the rejects are rebuilt with the tables, so a second refresh leaves the same quarantine
+        vault.drop(QUARANTINE)
+        quarantine(vault, QUARANTINE, record_rejects(recs))
 
 
 # ---------------------------------------------------------- per-delivery loads
@@ -280,9 +281,9 @@ def load_movie_deliveries(vault: Vault, lines: DataFrame, files: DataFrame, tabl
     Each delivery's rejects are quarantined; its rows carry LDTS = delivered_at and
     the epoch seconds of it as job id.  Loading a delivery again inserts nothing.
     """
-    recs = records_from_lines(lines, files)
-    quarantine(vault, QUARANTINE, record_rejects(recs))
-    load_deliveries(vault, MOVIE_MODEL, staged_deliveries(typed_records(recs), files), "file_id", tables)
+    with computed_once(records_from_lines(lines, files)) as recs:
+        quarantine(vault, QUARANTINE, record_rejects(recs))
+        load_deliveries(vault, MOVIE_MODEL, staged_deliveries(typed_records(recs), files), "file_id", tables)
 
 
 def load_movie_vault(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,10 @@ class VaultTableMissing(RuntimeError):
     pass
 
 
+class ModelChanged(ValueError):
+    """A stored table no longer has the columns and types of its model."""
+
+
 def _ddl(schema: T.StructType, comments: dict[str, str] | None = None) -> str:
     parts = []
     for f in schema.fields:
@@ -111,10 +115,24 @@ def table_schema(model: Model, table: str, staged: T.StructType) -> T.StructType
 
 
 def create_model_tables(vault: Vault, model: Model, staged: T.StructType, tables: Iterable[str] | None = None) -> None:
-    """Create every model table that is missing, with field descriptions as column comments."""
+    """Create every model table that is missing, with field descriptions as column comments.
+
+    Fails before it creates anything when a stored table's columns or types are no longer the model's.
+    """
     comments = {f.name: f.description for f in model.fields if f.description}
+    missing = {}
     for t in (tables or [t.name for t in model.tables]):
-        vault.create(t, table_schema(model, t, staged), comments=comments)
+        schema = table_schema(model, t, staged)
+        if not vault.exists(t):
+            missing[t] = schema
+            continue
+        stored = {f.name: f.dataType.simpleString() for f in vault.read(t).schema if f.name != model.audit.load_date}
+        wanted = {f.name: f.dataType.simpleString() for f in schema if f.name != model.audit.load_date}
+        if stored != wanted:
+            changed = sorted(c for c in stored | wanted if stored.get(c) != wanted.get(c))
+            raise ModelChanged(f"vault table {vault.database}.{t} differs from the model in {changed}")
+    for t, schema in missing.items():
+        vault.create(t, schema, comments=comments)
 
 
 def full_refresh(vault: Vault, model: Model, staged: T.StructType, rows: dict[str, DataFrame]) -> None:
