@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -158,7 +157,7 @@ def score(docs: DataFrame, lexicon: Lexicon, text_column: str = "text") -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.score(t) for t in pc.fill_null(batch.column(1), "").to_pylist()]
+            scores = [shared.value.score(t.as_py() or "") for t in batch.column(1)]  # one text at a time in memory
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["row", "score"])
 
     rows = packed(docs, text=F.col(text_column))
