@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from rows import documents, sentence
 from vaultweave.llm import minhash
 from vaultweave.llm.components import components
@@ -46,6 +47,22 @@ def test_one_of_each_group_stays(spark):
     assert minhash.near_groups(docs.limit(0)).count() == 0
 
 
+def test_a_text_has_one_set_alone_and_among_others():
+    texts = [sentence(0, 40), "one two", sentence(20, 40)]
+    together, first = minhash.shingle_sets(pa.array(texts))
+    for k, text in enumerate(texts):
+        alone, ends = minhash.shingle_sets(pa.array([text]))
+        assert alone.tolist() == together[first[k]:first[k + 1]].tolist() and ends.tolist() == [0, len(alone)]
+
+
+def test_long_texts_are_linked_with_shorter_copies(spark):
+    long = sentence(100_000, 140_000)
+    short = long[:900_000].rsplit(" ", 1)[0]
+    assert len(short) < minhash.TEXT_BYTES < len(long)
+    docs = documents(spark, [sentence(0, 50), sentence(0, 49), short, long]).coalesce(1)
+    assert {r["id"]: r["component_id"] for r in minhash.near_groups(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 def test_signatures_estimate_similarity():
     values = np.random.default_rng(4).integers(0, 2**63, 1500).astype(np.uint64)
     sets = [np.sort(values[:1000]), np.sort(values[200:1200]), np.sort(values[1200:1203]), values[:0]]

@@ -42,8 +42,8 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.
     data, offsets = text_bytes(column)
     words = find_words(data, offsets, SPACED)
     hashes, at = windows(words, size)
-    if len(column) == 1:
-        found = np.unique(hashes)
+    if len(column) == 1:  # as many bits as below, so that a text has the same set wherever it stands
+        found = np.unique(hashes >> np.uint64(16)) << np.uint64(16)
         return found, np.array([0, len(found)])
     doc = np.repeat(np.arange(len(column), dtype=np.uint64), np.diff(np.searchsorted(at, words.first)))
     found = np.sort((doc << np.uint64(48)) | (hashes >> np.uint64(16)))  # at most 65,536 texts a block
