@@ -63,6 +63,18 @@ def test_long_texts_are_linked_with_shorter_copies(spark):
     assert {r["id"]: r["component_id"] for r in minhash.near_groups(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
 
 
+def test_a_pair_counts_in_the_first_bucket_it_shares():
+    one = np.random.default_rng(6).integers(0, 256, minhash.SLOTS).astype(np.uint8)
+    other = one.copy()
+    other[3 * minhash.ROWS::minhash.ROWS] += 1  # bands 0 to 2 agree in one byte of each slot, band 0 by chance only
+    bands = np.arange(2 * minhash.BANDS).reshape(2, -1) + 100
+    bands[:, 1], bands[:, 2] = 7, 8
+    for bucket, pairs in ((7, [[{"a": 3, "b": 5}]]), (8, [])):
+        rows = pa.RecordBatch.from_pydict({"bucket": [bucket] * 2, "x": [0, 0], "y": [0, 0], "rep": [5, 3], "label": [5, 3], "n_shingles": [90, 100],
+                                           "part": [0, 0], "bands": bands.tolist(), "slots": [one.tobytes(), other.tobytes()]})
+        assert [b.to_pylist() for b in minhash.cross_pairs([rows])] == pairs
+
+
 def test_signatures_estimate_similarity():
     values = np.random.default_rng(4).integers(0, 2**63, 1500).astype(np.uint64)
     sets = [np.sort(values[:1000]), np.sort(values[200:1200]), np.sort(values[1200:1203]), values[:0]]

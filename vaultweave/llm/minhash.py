@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,7 +147,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
 def cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of rows of one block that have different labels, fitting set sizes and similar signatures.
 
-    Rows come sorted by block; one block is held at a time.
+    Rows come sorted by block; one block is held at a time.  A pair counts only in the first bucket it shares.
     """
     held = None
     names = ["a", "b"]
@@ -167,7 +168,8 @@ def cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def block_pairs(rows: pa.Table, keys: np.ndarray) -> Iterator[list[pa.Array]]:
     if rows.num_rows < 2:
         return
-    ids, labels, sizes, part, band = (rows.column(k).to_numpy() for k in (3, 4, 5, 6, 7))
+    ids, labels, sizes, part = (rows.column(k).to_numpy() for k in (3, 4, 5, 6))
+    bands = pc.list_flatten(rows.column(7)).to_numpy().reshape(-1, BANDS)
     slots = np.frombuffer(b"".join(rows.column(8).to_pylist()), np.uint8).reshape(-1, SLOTS)
     for gap in range(1, rows.num_rows):
         same = (keys[:, gap:] == keys[:, :-gap]).all(axis=0)
@@ -178,10 +180,10 @@ def block_pairs(rows: pa.Table, keys: np.ndarray) -> Iterator[list[pa.Array]]:
         i = i[(part[i] != part[i + gap]) | (keys[1, i] == keys[2, i])]
         i = i[4 * np.minimum(sizes[i], sizes[i + gap]) >= 3 * np.maximum(sizes[i], sizes[i + gap])]
         if len(i):
-            equal = slots[i] == slots[i + gap]
-            shared = equal.reshape(-1, BANDS, ROWS).all(axis=2)  # a pair counts in the first band that it shares
             least = LINKED - 4 * spread((sizes[i] + sizes[i + gap]) / (1 + LINKED), LINKED)
-            i = i[(equal.mean(axis=1) >= least) & (shared.argmax(axis=1) == band[i])]
+            i = i[(slots[i] == slots[i + gap]).mean(axis=1) >= least]
+            first = (bands[i] == bands[i + gap]).argmax(axis=1)  # by whole hashes, as single bytes also agree by chance
+            i = i[bands[i, first] == keys[0, i]]
         if len(i):
             yield [pa.array(np.minimum(ids[i], ids[i + gap])), pa.array(np.maximum(ids[i], ids[i + gap]))]
 
@@ -201,7 +203,7 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     some = sketches.where("n_shingles > 0")
     classes = some.groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("rep"), F.first("bands").alias("bands"), F.first("slots").alias("slots"))
 
-    in_bands = classes.select("rep", F.posexplode("bands").alias("band", "bucket"))
+    in_bands = classes.select("rep", F.explode("bands").alias("bucket"))
     shared = in_bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = saved(in_bands.join(shared, "bucket").distinct())
     popular = members.groupBy("rep").agg(F.sum("members").alias("popularity"))
@@ -215,10 +217,10 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     placed = members.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn("label", F.coalesce("label", "rep"))
     split = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("bucket")
     parts = F.ceil(F.col("members") / BLOCK).cast("int")
-    blocks = (placed.join(split, "bucket").join(classes.select("rep", "n_shingles", "slots"), "rep")
+    blocks = (placed.join(split, "bucket").join(classes.select("rep", "n_shingles", "bands", "slots"), "rep")
               .withColumn("part", F.pmod(F.xxhash64("rep"), parts).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-              .select("bucket", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "rep", "label", "n_shingles", "part", "band", "slots"))
+              .select("bucket", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "rep", "label", "n_shingles", "part", "bands", "slots"))
     more = (blocks.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
             .mapInArrow(cross_pairs, "a long, b long").distinct().join(starred, ["a", "b"], "left_anti"))
     labels = components(links.unionByName(confirmed(saved(more), texts, threshold)))
