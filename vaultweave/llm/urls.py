@@ -11,8 +11,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultweave.llm.frames import saved
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FEATURES = ["length", "host_length", "depth", "labels", "digit_ratio", "hyphens", "entropy", "parameters", "suffix_share", "suffix_count"]
+FEW_SUFFIXES = 100_000  # a table of so many is sent to every task; Spark plans the join of a larger one
 
 
 def host_of(url: Column) -> Column:
@@ -52,7 +55,7 @@ def judge(pages: DataFrame, rules: dict[str, str], id_column: str = "page_id", u
     """For each page: ``id``, ``host``, ``path``, ``rule`` (null if none fits) and ``verdict`` (allow or block).
 
     ``rules`` maps ``host/path`` to a verdict.  The trees learn from at most ``sample`` of the URLs that
-    rules decide, picked by a hash.  If rules decide none, or all alike, the rest is allowed.
+    rules decide, picked by a hash; how common a suffix is counts over all pages.  If rules decide none, or all alike, the rest is allowed.
     """
     urls = pages.select(F.col(id_column).alias("id"), F.col(url_column).cast("string").alias("url"))
     urls = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
@@ -66,11 +69,14 @@ def judge(pages: DataFrame, rules: dict[str, str], id_column: str = "page_id", u
         if not seen["n"] or seen["mean"] in (0.0, 1.0):
             return urls.select("id", "host", "path", "rule", F.when(blocked, "block").otherwise("allow").alias("verdict"))
         # share of blocked urls under a suffix, drawn to the overall share where few are known
-        suffixes = known.groupBy("suffix").agg(((F.sum("label") + 20 * seen["mean"]) / (F.count("*") + 20)).alias("suffix_share"), F.log1p(F.count("*")).alias("suffix_count"))
-        add = lambda df: df.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_share": seen["mean"], "suffix_count": 0.0})
+        shares = known.groupBy("suffix").agg(((F.sum("label") + 20 * seen["mean"]) / (F.count("*") + 20)).alias("suffix_share"))
+        shares = shares.sparkSession.createDataFrame(shares.collect(), shares.schema)  # at most ``sample`` rows
+        counts = saved(urls.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(F.log1p(F.count("*")).alias("suffix_count")))
+        suffixes = counts.join(F.broadcast(shares), "suffix", "left").fillna({"suffix_share": seen["mean"]})
+        suffixes = F.broadcast(suffixes) if counts.count() <= FEW_SUFFIXES else suffixes
+        add = lambda df: df.join(suffixes, "suffix", "left")
         vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
         model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(vector.transform(add(known)).select("features", "label"))
-        suffixes = suffixes.sparkSession.createDataFrame(suffixes.collect(), suffixes.schema)  # at most ``sample`` rows
     finally:
         known.unpersist()
     judged = model.transform(vector.transform(add(with_features(urls))))
