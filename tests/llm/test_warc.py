@@ -1,6 +1,6 @@
 import gzip
 
-from vaultweave.llm.warc import derivatives, digest, headers
+from vaultweave.llm.warc import derivatives, derive, digest, headers
 
 
 def response(body, http="Content-Type: text/html; charset=latin-1\r\n", kind="response"):
@@ -24,3 +24,12 @@ def test_records_refer_to_their_response(spark):
         body = rest[:int(fields["content-length"])]
         assert fields["warc-refers-to"] == r["refers_to"] == "<urn:uuid:1>" and r["target_uri"] == "http://a.b/"
         assert fields["warc-block-digest"] == r["block_digest"] == digest(body) and rest[len(body):] == b"\r\n\r\n"
+
+
+def test_repeated_fields_and_all_gzip_members_are_kept():
+    long = " ".join(f"w{i}" for i in range(40_000))
+    body = gzip.compress(b"<p>one</p>") + gzip.compress(f"<p>{long}</p>".encode()) + gzip.compress(b"<p>end</p>")
+    for tail in (b"", b"no member"):  # a damaged end, made up for the test
+        about, text = (row[7] for row in derive(response(body + tail, "Content-Encoding: gzip\r\nVia: 1.1 a\r\nLink: <b>\r\nVia: 1.1 c\r\n")))
+        assert text == f"one\n{long}\nend"
+        assert "http-via: 1.1 a\r\nhttp-link: <b>\r\nhttp-via: 1.1 c\r\n" in about

@@ -25,14 +25,21 @@ HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|template|noscript|head)\b.*
 BREAKS = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|blockquote|pre|hr|dt|dd|form|option)\b[^>]*>")
 TAG = re.compile(r"(?s)<[/!?a-zA-Z][^>]*>")
 TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")
+PIECE = 1 << 16  # bytes unzipped at once, so that many members take no more time than one
 LINK = re.compile(r"(?i)<a\s[^>]*?href\s*=")
 
 
-def headers(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """First line, fields (names in lower case) and what follows the blank line of a header block."""
+def header_lines(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """First line, every field in order (names in lower case) and what follows the blank line of a header block."""
     head, _, rest = block.partition(b"\r\n\r\n")
     first, *lines = head.decode("utf-8", "replace").split("\r\n")
-    return first, {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}, rest
+    return first, [(k.strip().lower(), v.strip()) for k, _, v in (line.partition(":") for line in lines)], rest
+
+
+def headers(block: bytes) -> tuple[str, dict[str, str], bytes]:
+    """The same with one value for each name, the last."""
+    first, fields, rest = header_lines(block)
+    return first, dict(fields), rest
 
 
 def digest(data: bytes) -> str:
@@ -55,15 +62,27 @@ def dechunked(body: bytes) -> bytes:
         at += n + 2
 
 
+def unzipped(body: bytes) -> bytes:
+    """All members of a gzip or deflate body, up to what can't be read; the body as it stands if nothing can."""
+    view, at, parts, member = memoryview(body), 0, [], zlib.decompressobj(47)
+    while at < len(view):
+        piece = view[at:at + PIECE]
+        try:
+            parts.append(member.decompress(piece))
+        except zlib.error:
+            return b"".join(parts) or body
+        at += len(piece) - len(member.unused_data)
+        if member.eof:
+            member = zlib.decompressobj(47)
+    return b"".join(parts)
+
+
 def payload(fields: dict[str, str], body: bytes) -> str:
     """The page as text, with transfer and content encodings undone."""
     if fields.get("transfer-encoding", "").lower() == "chunked":
         body = dechunked(body)
     if fields.get("content-encoding", "").lower() in ("gzip", "deflate"):
-        try:
-            body = zlib.decompressobj(47).decompress(body)
-        except zlib.error:
-            pass
+        body = unzipped(body)
     charset = re.search(r"charset=[\"']?([\w-]+)", fields.get("content-type", ""))
     try:
         return body.decode(charset[1] if charset else "utf-8", "replace")
@@ -96,13 +115,13 @@ def derive(record: bytes) -> list[tuple]:
         return []
     length = source.get("content-length", "")
     block = block[:int(length)] if length.isdigit() else block
-    status, fields, body = headers(block)
-    page = payload(fields, body)
+    status, fields, body = header_lines(block)
+    page = payload(dict(fields), body)
     source_digest = source.get("warc-payload-digest") or digest(body)
     title = TITLE.search(page)
-    facts = {"http-status": status, **{f"http-{k}": v for k, v in fields.items()}, "title": plain_text(title[1]) if title else "", "links": str(len(LINK.findall(page)))}
+    facts = [("http-status", status), *((f"http-{k}", v) for k, v in fields), ("title", plain_text(title[1]) if title else ""), ("links", str(len(LINK.findall(page))))]
     text = plain_text(page)
-    about = "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in facts.items())
+    about = "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in facts)
     rows = []
     for kind, content_type, body_text in (("metadata", "application/warc-fields", about), ("conversion", "text/plain; charset=utf-8", text)):
         record_id, block_digest, whole = derived(kind, source, content_type, body_text.encode(), source_digest)
