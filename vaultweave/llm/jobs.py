@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultweave.llm import backoff, bpe, copies, leaks, minhash, repeats, shards, toxicity, urls
+from vaultweave.llm import backoff, bpe, copies, extract, leaks, minhash, repeats, shards, toxicity, urls
 from vaultweave.sources.tables import read_table
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
@@ -75,3 +75,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.cut_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), 200)
     return cut.select("row.doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without what surrounds it."""
+    found = extract.extracted(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
