@@ -176,8 +176,8 @@ def main_text(page: str) -> str:
     for region, members in regions.items():
         inherit(members, True if region else None)
     size = lambda inside: sum(len(b.text) for b in blocks if b.content and bool(b.region) == inside)
-    everywhere = size(False) > size(True)  # the page's articles are only teasers, or there are none
-    return " ".join(b.text for b in blocks if b.content and (b.region or everywhere))
+    marked = size(True) >= size(False)  # else the page's articles are only teasers, or there are none
+    return " ".join(b.text for b in blocks if b.content and bool(b.region) == marked)
 
 
 def extracted(pages: DataFrame, html_column: str = "html") -> DataFrame:
