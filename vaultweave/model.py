@@ -1,14 +1,13 @@
 """A declarative Data Vault model: source fields, hubs, links and satellites.
 
-The model is an ordinary argument of the loading functions.  It can be built in
-code or from a model document (a dict with ``record_source_name_expression``,
-``fields`` and ``data_vault_model``).  The table kind always comes from its
-``stereotype``, never from its name.
+The model is an ordinary argument of the loading functions.  One for several sources
+and schemas is written as data, see :mod:`vaultweave.plans.sources`.  The table kind
+always comes from its ``stereotype``, never from its name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -210,38 +209,3 @@ class Model:
         clash = sorted(c for c in columns if c.lower() in added)
         if clash:
             raise ValueError(f"source columns {clash} clash with key or audit columns (names ignore case)")
-
-    # ---------------------------------------------------------------- loading
-    @classmethod
-    def from_document(cls, doc: Mapping) -> Model:
-        fields = tuple(
-            Field(
-                name=f["field_name"],
-                technical_type=f.get("technical_type", "STRING"),
-                targets=tuple(t["table_name"] for t in f.get("targets", [])),
-                description=f.get("description"),
-            )
-            for f in doc.get("fields", [])
-        )
-        tables: list[Table] = []
-        schema = "vault"
-        for block in doc.get("data_vault_model", []):
-            schema = block.get("schema_name", schema)
-            for t in block.get("tables", []):
-                tables.append(
-                    Table(
-                        name=t["table_name"],
-                        stereotype=t["stereotype"],
-                        key_column=t["key_column_name"],
-                        hkey=tuple(t.get("hkey", []) or []),
-                        parent=t.get("parent_table"),
-                        link_objects=tuple(t.get("link_objects", []) or []),
-                        order_by=tuple(t.get("order_by", []) or []),
-                    )
-                )
-        return cls(
-            record_source=doc.get("record_source_name_expression", ""),
-            fields=fields,
-            tables=tuple(tables),
-            schema_name=schema,
-        ).validate()

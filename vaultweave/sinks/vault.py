@@ -7,7 +7,7 @@ and live in one database per vault.  Appends are positional in Spark
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +46,14 @@ class Vault:
         loc = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
 
+    def database_of(self, table: str) -> str:
+        return self.database
+
     def name(self, table: str) -> str:
-        return f"`{self.database}`.`{table}`"
+        return f"`{self.database_of(table)}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        return self.spark.catalog.tableExists(f"{self.database_of(table)}.{table}")
 
     def create(self, table: str, schema: T.StructType, partition: str | None = AUDIT.load_date,
                comments: dict[str, str] | None = None) -> None:
@@ -98,6 +101,18 @@ class Vault:
         return [t.name for t in self.spark.catalog.listTables(self.database)]
 
 
+class SchemaVault(Vault):
+    """A vault whose tables lie in several databases, one for each schema of a model."""
+
+    def __init__(self, spark: SparkSession, databases: Mapping[str, str], schema_of: Mapping[str, str], location: str | None = None):
+        for schema, database in databases.items():
+            super().__init__(spark, database, f"{location}/{schema}" if location else None)
+        self.databases, self.schema_of = dict(databases), dict(schema_of)
+
+    def database_of(self, table: str) -> str:
+        return self.databases[self.schema_of[table]]
+
+
 def table_schema(model: Model, table: str, staged: T.StructType) -> T.StructType:
     """Stored schema of a model table, typed from the staged frame."""
     by_name = {f.name: f.dataType for f in staged.fields}
