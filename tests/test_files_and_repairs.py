@@ -7,9 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from vaultweave.operators.cleanup import changed_sets, earliest_rows
-from vaultweave.plans.movies import MOVIE_COLUMNS, file_record_counts, records_from_files, records_from_lines
+from vaultweave.plans.movies import MOVIE_COLUMNS, records_from_lines, scan_file_set
 from vaultweave.sources.csv_files import read_csv, write_csv
-from vaultweave.sources.files import read_files
+from vaultweave.sources.files import read_lines
 
 
 def test_csv_roundtrip_keeps_every_value(spark):
@@ -83,7 +83,7 @@ def _dialects(spark):
 def test_files_parse_like_their_lines(spark):
     base = _write_files()
     dialects = _dialects(spark)
-    from_files = records_from_files(read_files(spark, base, "movies_*.csv"), dialects)
+    from_files = records_from_lines(read_lines(spark, base, "movies_*.csv"), dialects)
     lines = [(fid, i + 1, bytearray(part)) for (fid, *_), data in FILES.items() if fid != 14
              for i, part in enumerate(data.split(b"\n"))]
     from_lines = records_from_lines(spark.createDataFrame(lines, "file_id bigint, line_no bigint, raw binary"),
@@ -94,9 +94,23 @@ def test_files_parse_like_their_lines(spark):
     assert got[12]["name"] == "Multi\nLine" and got[12]["tagline"] == 'say "hi"'
 
 
+def test_lines_of_a_file_read_in_ranges(spark):
+    folder = f"{tempfile.mkdtemp(prefix='ranges-')}/7"
+    os.makedirs(folder)
+    lines = [f"{i} é".encode("latin-1") + b"x" * (i % 90) + b"\r" * (i % 2) for i in range(3000)] + [b"", b"last"]
+    with open(f"{folder}/long.csv", "wb") as fh:
+        fh.write(b"\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = read_lines(spark, os.path.dirname(folder))
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(r["file_id"], r["line_no"], bytes(r["raw"])) for r in found.orderBy("line_no").collect()] == [(7, i + 1, line) for i, line in enumerate(lines)]
+
+
 def test_file_pattern_reads_only_matching_names(spark):
     base = _write_files()
-    counts = file_record_counts(read_files(spark, base, "movies_*[02468].csv"), _dialects(spark))
+    counts = scan_file_set(spark, base, _dialects(spark), "movies_*[02468].csv")
     assert sorted((r.file_id, r.n_records) for r in counts.collect()) == [(11, 1), (12, 1)]
-    none = file_record_counts(read_files(spark, base, "movies_*[9].csv"), _dialects(spark))
-    assert none.count() == 0
+    assert scan_file_set(spark, base, _dialects(spark), "movies_*[9].csv").count() == 0

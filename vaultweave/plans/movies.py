@@ -31,8 +31,8 @@ from vaultweave.plans.common import new_vault, stamp
 from vaultweave.plans.load import computed_once, load_batch, load_deliveries, quarantine, stored_rows
 from vaultweave.session import prepare
 from vaultweave.sinks.vault import Vault, full_refresh
-from vaultweave.sources.files import read_files, stream_files
-from vaultweave.sources.lines import decode_lines, parse_records, parse_text_records, skip_preamble, split_file_lines
+from vaultweave.sources.files import list_files, read_lines, stream_files
+from vaultweave.sources.lines import decode_lines, parse_records, skip_preamble
 from vaultweave.sources.tables import read_table
 
 RSRC = "kaggle.imdb"
@@ -109,11 +109,6 @@ def parsed_movie_records(spark: SparkSession, folder: str) -> DataFrame:
     return recs.drop("record")
 
 
-def records_from_files(files: DataFrame, dialects: DataFrame) -> DataFrame:
-    """Parsed records of whole files ``(file_id, content)``, by the dialect of each file's delivery."""
-    return parse_text_records(split_file_lines(files, dialects), dialects, MOVIE_COLUMNS)
-
-
 def scan_movie_files(spark: SparkSession, base: str, deliveries: DataFrame, pattern: str = MOVIE_FILES) -> DataFrame:
     """Movie records read from the files under ``base/<file_id>/`` whose names match ``pattern``.
 
@@ -121,12 +116,12 @@ def scan_movie_files(spark: SparkSession, base: str, deliveries: DataFrame, patt
     code page, separator and preamble come from its row in ``deliveries``.
     """
     prepare(spark)
-    return records_from_files(read_files(spark, base, pattern), deliveries).drop("record")
+    return records_from_lines(read_lines(spark, base, pattern), deliveries).drop("record")
 
 
-def file_record_counts(files: DataFrame, dialects: DataFrame) -> DataFrame:
-    """(file_id, file_name, n_records) of whole files, malformed records included; an empty file counts 0."""
-    counts = records_from_files(files, dialects).groupBy("file_id").agg(F.count(F.lit(1)).alias("n_records"))
+def file_record_counts(files: DataFrame, lines: DataFrame, dialects: DataFrame) -> DataFrame:
+    """(file_id, file_name, n_records) of ``files``, malformed records included; a file without lines counts 0."""
+    counts = records_from_lines(lines, dialects).groupBy("file_id").agg(F.count(F.lit(1)).alias("n_records"))
     return files.select("file_id", "file_name").join(counts, "file_id", "left").select(
         "file_id", "file_name", F.coalesce(F.col("n_records"), F.lit(0)).alias("n_records"))
 
@@ -134,23 +129,25 @@ def file_record_counts(files: DataFrame, dialects: DataFrame) -> DataFrame:
 def scan_file_set(spark: SparkSession, base: str, deliveries: DataFrame, pattern: str) -> DataFrame:
     """Record counts of only the files whose names match ``pattern``; other files are never opened."""
     prepare(spark)
-    return file_record_counts(read_files(spark, base, pattern), deliveries)
+    return file_record_counts(list_files(spark, base, pattern), read_lines(spark, base, pattern), deliveries)
 
 
 def stream_movie_file_counts(spark: SparkSession, base: str, deliveries: DataFrame, sink: str, checkpoint: str,
-                             pattern: str = MOVIE_FILES, max_files: int | None = None) -> None:
+                             pattern: str = MOVIE_FILES, max_files: int = 1000) -> None:
     """Process the movie files not seen before under ``base`` and stop.
 
-    Each micro-batch writes (file_id, n_records) of its files to
-    ``sink/batch_id=<n>``, replacing that folder, so a replayed batch is not
+    Each micro-batch takes at most ``max_files`` files and writes (file_id, n_records)
+    of them to ``sink/batch_id=<n>``, replacing that folder, so a replayed batch is not
     counted twice.  The checkpoint remembers processed paths: a restart picks up
     only new files, and a re-delivered file at a new path is new.
     """
     prepare(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = file_record_counts(batch, deliveries).select("file_id", "n_records")
-        counts.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        paths = [row["path"] for row in batch.select("path").collect()]  # no more than max_files
+        if paths:
+            counts = file_record_counts(batch, read_lines(spark, paths), deliveries).select("file_id", "n_records")
+            counts.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     q = (stream_files(spark, base, pattern, max_files).writeStream.foreachBatch(handle)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -57,21 +57,6 @@ def clean_line(text: Column, line_no: Column) -> Column:
     return F.regexp_replace(text, r"\r\z", "")
 
 
-def split_file_lines(files: DataFrame, dialects: DataFrame, file_id: str = "file_id", content: str = "content",
-                     codepage: str = "codepage") -> DataFrame:
-    """Whole files ``(file_id, content bytes)`` as decoded lines ``(file_id, line_no, text)``.
-
-    The file is decoded from its code page, then split at every LF; line numbers
-    start at 1.  The same rules as :func:`decode_lines` apply to each line.  A
-    file is split by one task, the lines then spread over the cluster.
-    """
-    joined = files.select(file_id, content).join(dialects.select(file_id, codepage), file_id)
-    text = decode_text(F.col(content), F.col(codepage))
-    exploded = joined.select(file_id, F.posexplode(F.split(text, "\n", -1)).alias("_pos", "_text"))
-    line_no = (F.col("_pos") + 1).cast("bigint")
-    return exploded.select(file_id, line_no.alias("line_no"), clean_line(F.col("_text"), line_no).alias("text"))
-
-
 def skip_preamble(lines: DataFrame, files: DataFrame, file_id: str = "file_id", skip: str = "skip_first_rows") -> DataFrame:
     """Drop each file's lines numbered up to its declared preamble length."""
     n = F.coalesce(F.trim(F.col(skip)).try_cast("bigint"), F.lit(0))
@@ -185,18 +170,6 @@ def parse_records(
     malformed when its cell count differs from its header's.
     """
     text = decode_lines(lines, files, file_id, codepage_col)
-    return parse_text_records(text, files, columns, file_id, sep_col, skip_col)
-
-
-def parse_text_records(
-    text: DataFrame,
-    files: DataFrame,
-    columns: Sequence[str],
-    file_id: str = "file_id",
-    sep_col: str = "column_sep",
-    skip_col: str = "skip_first_rows",
-) -> DataFrame:
-    """:func:`parse_records` over lines already decoded: ``(file_id, line_no, text)``."""
     kept = skip_preamble(text, files, file_id, skip_col)
     meta = files.select(
         file_id,
@@ -212,13 +185,13 @@ def parse_text_records(
     recs = records.join(meta.select(file_id, "_sep"), file_id).join(headers, file_id, "left")
     # Exploding a one-element array computes the cells once per record: later
     # projections and pushed-down filters refer to the result, instead of Catalyst
-    # inlining the regular expression into every column that reads a cell.
-    recs = recs.select(*recs.columns, F.explode(F.array(split_cells(F.col("record"), F.col("_sep")))).alias("_cells"))
+    # inlining the regular expressions into every column that reads a cell.
+    cells = F.transform(split_cells(F.col("record"), F.col("_sep")), unquote)
+    recs = recs.select(*recs.columns, F.explode(F.array(cells)).alias("_cells"))
     malformed = F.col("_header").isNull() | (F.size("_cells") != F.size("_header"))
     recs = recs.withColumn("malformed", malformed)
     cols = {}
     for name in columns:
         pos = F.array_position(F.col("_header"), F.lit(name))
-        cell = F.when((pos > 0) & ~F.col("malformed"), F.element_at(F.col("_cells"), pos.cast("int")))
-        cols[name] = unquote(cell)
+        cols[name] = F.when((pos > 0) & ~F.col("malformed"), F.element_at(F.col("_cells"), pos.cast("int")))
     return recs.select(file_id, "line_no", "malformed", "record", *[v.alias(k) for k, v in cols.items()])
