@@ -7,12 +7,15 @@ rules are regular expressions plus ``try_`` casts, all JVM-side.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A hard rule: a text column and its declared type to the typed column, null where the text fails.
+Cast = Callable[[Column, str], Column]
+
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NUMERIC_TEXT = r"^[+-]?([0-9]{0,29})(\.([0-9]{0,9}))?\z"
@@ -115,30 +118,17 @@ def parse_source_time(text: Column) -> Column:
     return F.when(t.rlike(SOURCE_TIME) & valid_time & real_day, ts)
 
 
-def cast_fields(df: DataFrame, types: Mapping[str, str], failed_col: str | None = None) -> DataFrame:
-    """Cast text fields to declared types in place; optionally add a failure flag.
+def cast_widened(text: Column, technical_type: str) -> Column:
+    """:func:`cast_declared`, and besides it dates as dd/MM/yyyy and numbers with a comma in place of the point."""
+    strict, t = cast_declared(text, technical_type), F.trim(text)
+    if technical_type.upper() == "DATE":
+        return F.coalesce(strict, F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(t, "dd/MM/yyyy")))
+    if technical_type.upper() == "NUMERIC":
+        return F.coalesce(strict, F.when(t.rlike(r"^[^.,]*,[^.,]*\z"), cast_numeric(F.replace(t, F.lit(","), F.lit(".")))))
+    return strict
 
-    Empty text counts as null and never fails.  A field fails when its non-null
-    text does not cast.
-    """
-    exprs: dict[str, Column] = {}
-    fails: list[Column] = []
-    for name, kind in types.items():
-        raw = empty_as_null(F.col(f"`{name}`"))
-        typed = cast_declared(raw, kind)
-        exprs[name] = typed
-        fails.append(raw.isNotNull() & typed.isNull())
-    out = df.withColumns(exprs)
-    if failed_col:
-        # evaluate the flag on the raw values, ahead of the cast replacing them
-        flag = F.lit(False)
-        for f in fails:
-            flag = flag | f
-        out = df.withColumn(failed_col, flag).withColumns(exprs)
-    return out
-
-
-def cast_failures(df: DataFrame, types: Mapping[str, str], id_cols: Sequence[str]) -> DataFrame:
+
+def cast_failures(df: DataFrame, types: Mapping[str, str], id_cols: Sequence[str], cast: Cast = cast_declared) -> DataFrame:
     """One row per (row, field) whose non-null text fails its declared cast.
 
     Columns: the id columns, ``reason`` ('cast'), ``field`` and ``raw_value``
@@ -150,7 +140,7 @@ def cast_failures(df: DataFrame, types: Mapping[str, str], id_cols: Sequence[str
         if kind.upper() == "STRING":
             continue
         raw = empty_as_null(F.col(f"`{name}`"))
-        failed = raw.isNotNull() & cast_declared(raw, kind).isNull()
+        failed = raw.isNotNull() & cast(raw, kind).isNull()
         checks.append(F.struct(F.lit(name).alias("field"), F.when(failed, F.col(f"`{name}`")).alias("raw_value"),
                                failed.alias("failed")))
     exploded = df.select(*[F.col(c) for c in id_cols], F.explode(F.array(*checks)).alias("chk"))

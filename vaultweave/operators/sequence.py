@@ -72,3 +72,17 @@ def previous_value(
 def day_bucket(ts: str) -> Column:
     """Bucket of a timestamp sequence: its day."""
     return F.date_trunc("day", F.col(ts))
+
+
+def numbered(df: DataFrame, order: Sequence[str], out: str, bucket: Column | None = None) -> DataFrame:
+    """Add ``out``: each row's number from 1 in ``order`` over the whole frame.
+
+    Rows are numbered within buckets (default: the day of the first order column), and
+    one row per bucket carries the count across, so no task sorts all rows.
+    """
+    b = _with_bucket(df, day_bucket(order[0]) if bucket is None else bucket)
+    earlier = Window.partitionBy(F.lit(0)).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    before = b.groupBy(_B).agg(F.count(F.lit(1)).alias("_seq_n")).select(_B, F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_before"))
+    local = b.withColumn("_seq_rn", F.row_number().over(Window.partitionBy(_B).orderBy(*order)))
+    joined = _join_null_safe(local, before, [_B])
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_seq_before") + F.col("_seq_rn")).alias(out))

@@ -114,26 +114,28 @@ def load_deliveries(
     by :func:`load_batch` per delivery instead, since their stale rule depends on
     what earlier loads stored.
     """
-    a = model.audit
     create_model_tables(vault, model, staged.schema)
     staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for t in _selected(model, tables):
-            cols = target_columns(model, t.name)
-            stored = vault.read(t.name)
-            if t.stereotype in (HUB, LINK):
-                rows = target_rows(staged, model, t.name, dedup=False, per_load=[load_id])
-                first = dedup_rows(rows.select(*cols, load_id), [t.key_column], order_by=[a.ldts, load_id])
-                vault.append(t.name, hub_delta(first.drop(load_id), stored, t.key_column))
-                continue
-            if t.order_by:
-                raise ValueError(f"satellite {t.name} has an ordering column; load it per delivery")
-            rows = target_rows(staged, model, t.name, per_load=[load_id])
-            vault.append(t.name, _changed_sets(rows, stored, t.key_column, a.hdiff, a.ldts, load_id).select(*cols))
+            vault.append(t.name, inserted_rows(staged, model, t.name, vault.read(t.name), load_id))
     finally:
         staged.unpersist()
 
 
+def inserted_rows(staged: DataFrame, model: Model, table: str, stored: DataFrame, load_id: str) -> DataFrame:
+    """The rows that loading all deliveries in ``staged`` adds to one table's ``stored`` rows."""
+    t, a, cols = model.table(table), model.audit, target_columns(model, table)
+    if t.stereotype in (HUB, LINK):
+        rows = target_rows(staged, model, table, dedup=False, per_load=[load_id])
+        first = dedup_rows(rows.select(*cols, load_id), [t.key_column], order_by=[a.ldts, load_id])
+        return hub_delta(first.drop(load_id), stored, t.key_column)
+    if t.order_by:
+        raise ValueError(f"satellite {table} has an ordering column; load it per delivery")
+    rows = target_rows(staged, model, table, per_load=[load_id])
+    return _changed_sets(rows, stored, t.key_column, a.hdiff, a.ldts, load_id).select(*cols)
+
+
 def _changed_sets(rows: DataFrame, stored: DataFrame, key: str, hdiff: str, ldts: str, load_id: str) -> DataFrame:
     """Rows of the (key, delivery) sets that differ from the key's previous set.
 
@@ -167,9 +169,16 @@ def stored_rows(vault: Vault, model: Model, tables: Sequence[str] | None = None)
     return vault_rows(vault, model, tables)
 
 
-def quarantine(vault: Vault, table: str, rejects: DataFrame) -> None:
-    """Write rejected rows to a quarantine table (created on first use), leaving out those it holds already."""
+def quarantine(vault: Vault, table: str, rejects: DataFrame, load_id: str | None = None) -> None:
+    """Write rejected rows to a quarantine table, created on first use.
+
+    With ``load_id`` the table is partitioned by load, and a load's rows replace those it left there before;
+    other loads are not read.  Otherwise rows that the table holds already are left out.
+    """
     if not vault.exists(table):
-        vault.create(table, rejects.schema, partition=None)
+        vault.create(table, rejects.schema, partition=load_id)
+    if load_id:
+        vault.replace(table, load_id, rejects)
+        return
     stored = vault.read(table)
     vault.append(table, rejects.select(*stored.columns).exceptAll(stored))

@@ -180,8 +180,8 @@ def movie_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine malformed movie records and failed casts; returns the quarantine table."""
     vault = new_vault(spark, "movie_rejects")
     recs = records_from_lines(movie_lines(spark, folder), movie_deliveries(spark, folder))
-    quarantine(vault, QUARANTINE, record_rejects(recs))
-    return vault.read(QUARANTINE)
+    quarantine(vault, QUARANTINE, record_rejects(recs), "file_id")
+    return vault.read(QUARANTINE).select("file_id", "line_no", "reason", "field", "raw_value")
 
 
 def typed_movie_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +248,7 @@ def movie_cert_link(spark: SparkSession, folder: str) -> DataFrame:
 def load_initial(vault: Vault, lines: DataFrame, files: DataFrame, load: LoadStamp) -> None:
     """Quarantine rejects, create the six tables if missing, and load all records as one batch."""
     with computed_once(records_from_lines(lines, files)) as recs:
-        quarantine(vault, QUARANTINE, record_rejects(recs))
+        quarantine(vault, QUARANTINE, record_rejects(recs), "file_id")
         load_batch(vault, MOVIE_MODEL, stage(typed_records(recs), MOVIE_MODEL, load))
 
 
@@ -268,7 +268,7 @@ def refresh_movie_vault(vault: Vault, lines: DataFrame, files: DataFrame, load:
         full_refresh(vault, MOVIE_MODEL, staged.schema, rows)
         # the rejects are rebuilt with the tables, so a second refresh leaves the same quarantine
         vault.drop(QUARANTINE)
-        quarantine(vault, QUARANTINE, record_rejects(recs))
+        quarantine(vault, QUARANTINE, record_rejects(recs), "file_id")
 
 
 # ---------------------------------------------------------- per-delivery loads
@@ -279,7 +279,7 @@ def load_movie_deliveries(vault: Vault, lines: DataFrame, files: DataFrame, tabl
     the epoch seconds of it as job id.  Loading a delivery again inserts nothing.
     """
     with computed_once(records_from_lines(lines, files)) as recs:
-        quarantine(vault, QUARANTINE, record_rejects(recs))
+        quarantine(vault, QUARANTINE, record_rejects(recs), "file_id")
         load_deliveries(vault, MOVIE_MODEL, staged_deliveries(typed_records(recs), files), "file_id", tables)
 
 
@@ -342,5 +342,5 @@ def movie_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Feed quality of every movie delivery, from the quarantine of rejected records."""
     vault, files = new_vault(spark, "movie_quality"), movie_deliveries(spark, folder)
     records = records_from_lines(movie_lines(spark, folder), files).persist()
-    quarantine(vault, QUARANTINE, record_rejects(records))
+    quarantine(vault, QUARANTINE, record_rejects(records), "file_id")
     return quarantine_summary(files, records, vault.read(QUARANTINE))

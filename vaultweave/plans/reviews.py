@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultweave.functions.audit import LoadStamp, utc
-from vaultweave.functions.casting import cast_declared, cast_failures, empty_as_null
+from vaultweave.functions.casting import Cast, cast_declared, cast_failures, empty_as_null
 from vaultweave.functions.hashing import with_hashes
 from vaultweave.model import Field, Model, Table
 from vaultweave.operators.checks import approx_keys_per_load, key_completeness, load_reconciliation, orphan_keys
 from vaultweave.operators.cleanup import clean_tables
 from vaultweave.operators.delta import latest_rows, satellite_set_delta
+from vaultweave.operators.sequence import numbered
 from vaultweave.operators.staging import key_fields_present, stage, target_rows
 from vaultweave.plans.common import new_vault, stamp
 from vaultweave.plans.load import load_batch, load_deliveries, quarantine, stored_rows
@@ -41,6 +42,7 @@ from vaultweave.sources.tables import read_table
 
 RSRC = "kaggle.glassdoor"
 FEED = "reviews"
+QUARANTINE = "review_rejects"
 
 SAT = "rkggl_review_sat"
 LINK = "rkggl_job_review_lnk"
@@ -81,32 +83,27 @@ def review_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_halves(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deliveries split into the first half (rounded down) and the rest, in (delivered_at, file_id) order."""
-    w = Window.orderBy("delivered_at", "file_id")
-    # one row per delivery: the ordering window runs over the small delivery list only
-    ranked = files.select("file_id", "delivered_at", F.row_number().over(w).alias("_n"),
-                          F.count(F.lit(1)).over(Window.partitionBy()).alias("_total"))
-    first = ranked.where(F.col("_n") <= F.floor(F.col("_total") / 2)).select("file_id", "delivered_at")
-    rest = ranked.where(F.col("_n") > F.floor(F.col("_total") / 2)).select("file_id", "delivered_at")
-    return first, rest
+    ranked, half = numbered(files.select("file_id", "delivered_at"), ["delivered_at", "file_id"], "_n"), files.count() // 2
+    return ranked.where(F.col("_n") <= half).drop("_n"), ranked.where(F.col("_n") > half).drop("_n")
 
 
 # ---------------------------------------------------------------- hard rules
-def typed(rows: DataFrame) -> DataFrame:
+def typed(rows: DataFrame, cast: Cast = cast_declared) -> DataFrame:
     """Hard rules: empty text is null; declared DATE and NUMERIC fields cast; ``accepted`` marks rows without failure."""
     cleaned = rows.select("file_id", "row_no", *[empty_as_null(F.col(f"`{c}`")).alias(c) for c in REVIEW_FIELDS])
     failed = F.lit(False)
     for name in REVIEW_FIELDS:
         kind = DECLARED.get(name, "STRING")
         if kind != "STRING":
-            failed = failed | (F.col(f"`{name}`").isNotNull() & cast_declared(F.col(f"`{name}`"), kind).isNull())
+            failed = failed | (F.col(f"`{name}`").isNotNull() & cast(F.col(f"`{name}`"), kind).isNull())
     return cleaned.select(
         "file_id", "row_no", (~failed).alias("accepted"),
-        *[cast_declared(F.col(f"`{c}`"), DECLARED.get(c, "STRING")).alias(c) for c in REVIEW_FIELDS],
+        *[cast(F.col(f"`{c}`"), DECLARED.get(c, "STRING")).alias(c) for c in REVIEW_FIELDS],
     )
 
 
-def accepted(rows: DataFrame) -> DataFrame:
-    return typed(rows).where("accepted").drop("accepted")
+def accepted(rows: DataFrame, cast: Cast = cast_declared) -> DataFrame:
+    return typed(rows, cast).where("accepted").drop("accepted")
 
 
 def typed_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,8 +121,8 @@ def rejects(rows: DataFrame) -> DataFrame:
 def review_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine review rows whose declared fields fail their casts; returns the quarantine table."""
     vault = new_vault(spark, "review_rejects")
-    quarantine(vault, "review_rejects", rejects(review_rows(spark, folder)))
-    return vault.read("review_rejects")
+    quarantine(vault, QUARANTINE, rejects(review_rows(spark, folder)), "file_id")
+    return vault.read(QUARANTINE).select("file_id", "row_no", "reason", "field", "raw_value")
 
 
 def review_hash_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,9 +169,14 @@ def review_sat_first_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_initial(vault: Vault, rows: DataFrame, load: LoadStamp) -> None:
-    """Quarantine rejects, create the five tables if missing, and load all accepted rows as one batch."""
-    quarantine(vault, "review_rejects", rejects(rows))
-    load_batch(vault, REVIEW_MODEL, staged_batch(accepted(rows), load))
+    """Quarantine rejects, create the five tables if missing, and load all accepted rows as one batch.
+
+    Stored tables that differ from the model stop the load before anything is written.
+    """
+    staged = staged_batch(accepted(rows), load)
+    create_model_tables(vault, REVIEW_MODEL, staged.schema)
+    quarantine(vault, QUARANTINE, rejects(rows), "file_id")
+    load_batch(vault, REVIEW_MODEL, staged)
 
 
 def first_load_review_vault(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,14 +210,19 @@ def approx_keys_per_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------- per-delivery loads
+def staged_deliveries(acc: DataFrame, files: DataFrame) -> DataFrame:
+    """Accepted rows with every key and their delivery's audit stamp."""
+    return stage(acc.join(files.select("file_id", "delivered_at"), "file_id"), REVIEW_MODEL, LoadStamp.of_delivery("delivered_at", RSRC))
+
+
 def load_review_deliveries(vault: Vault, rows: DataFrame, files: DataFrame,
                            tables: Sequence[str] | None = None) -> None:
     """Load deliveries as separate loads in (delivered_at, file_id) order, LDTS = delivered_at."""
     rows = rows.join(files.select("file_id"), "file_id", "left_semi")
-    quarantine(vault, "review_rejects", rejects(rows))
-    acc = accepted(rows).join(files.select("file_id", "delivered_at"), "file_id")
-    load_deliveries(vault, REVIEW_MODEL, stage(acc, REVIEW_MODEL, LoadStamp.of_delivery("delivered_at", RSRC)),
-                    "file_id", tables)
+    staged = staged_deliveries(accepted(rows), files)
+    create_model_tables(vault, REVIEW_MODEL, staged.schema)
+    quarantine(vault, QUARANTINE, rejects(rows), "file_id")
+    load_deliveries(vault, REVIEW_MODEL, staged, "file_id", tables)
 
 
 def loaded_review_vault(spark: SparkSession, folder: str) -> Vault:
@@ -281,8 +288,7 @@ def append_vault_rows(spark: SparkSession, folder: str, deliveries: int = 2) ->
     to a missing table fails and writes nothing.
     """
     vault = new_vault(spark, "append")
-    ranked = review_deliveries(spark, folder).select(
-        "file_id", "delivered_at", F.row_number().over(Window.orderBy("delivered_at", "file_id")).alias("_n"))
+    ranked = numbered(review_deliveries(spark, folder).select("file_id", "delivered_at"), ["delivered_at", "file_id"], "_n")
     acc = accepted(review_rows(spark, folder)).join(ranked.where(F.col("_n") <= deliveries), "file_id")
     staged = stage(acc, REVIEW_MODEL, LoadStamp.of_delivery("delivered_at", RSRC), check=False)
     create_model_tables(vault, REVIEW_MODEL, staged.schema, ["rkggl_job_hub"])

@@ -8,6 +8,7 @@ and live in one database per vault.  Appends are positional in Spark
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,30 @@ from pyspark.sql import types as T
 from vaultweave.functions.audit import load_date
 from vaultweave.model import AUDIT, Model
 from vaultweave.operators.staging import target_columns
+from vaultweave.session import shared_root
 
 
 class VaultTableMissing(RuntimeError):
     pass
 
 
+class Difference(NamedTuple):
+    """One column in which a stored table differs from its model; the type is null where the column is absent."""
+
+    target: str
+    column_name: str
+    difference: str  # missing: only in the model, extra: only in the table, type
+    model_type: str | None
+    stored_type: str | None
+
+
 class ModelChanged(ValueError):
-    """A stored table no longer has the columns and types of its model."""
+    """Stored tables no longer have the columns and types of their model; ``differences`` lists them all."""
+
+    def __init__(self, differences: Sequence[Difference]):
+        super().__init__("vault tables differ from the model: " + "; ".join(
+            f"{d.target}.{d.column_name} ({d.difference}, model {d.model_type}, stored {d.stored_type})" for d in differences))
+        self.differences = list(differences)
 
 
 def _ddl(schema: T.StructType, comments: dict[str, str] | None = None) -> str:
@@ -57,7 +74,7 @@ class Vault:
 
     def create(self, table: str, schema: T.StructType, partition: str | None = AUDIT.load_date,
                comments: dict[str, str] | None = None) -> None:
-        """Create the table if missing, partitioned by ``partition``."""
+        """Create the table if missing, partitioned by ``partition``, which then is its last column."""
         cols = list(schema.fields)
         if partition and partition not in schema.fieldNames():
             cols.append(T.StructField(partition, T.DateType()))
@@ -85,9 +102,33 @@ class Vault:
         unknown = [c for c in rows.columns if c not in cols]
         if unknown:
             raise ValueError(f"vault table {table} lacks columns {unknown}")
-        # rebalance evens out file sizes, splitting hot partitions, before the write
-        rows.select(*[F.col(f"`{c}`") for c in cols]).hint("rebalance").write.insertInto(self.name(table))
+        # rebalance brings a partition's rows together and splits hot partitions before the write
+        by = [AUDIT.load_date] if AUDIT.load_date in cols else []
+        rows.select(*[F.col(f"`{c}`") for c in cols]).hint("rebalance", *by).write.insertInto(self.name(table))
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def drop_partition(self, table: str, partition: str, value: object) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (`{partition}` = '{value}')")
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def replace(self, table: str, partition: str, rows: DataFrame, values: Iterable = ()) -> None:
+        """Replace each partition that ``rows`` has a value of, and drop those of ``values`` that it has no row for.
+
+        Other partitions are neither read nor written.  ``rows`` may come from the table itself.
+        """
+        shared_root(self.spark)
+        rows = rows.select(*[F.col(f"`{c}`") for c in self.columns(table)]).checkpoint()
+        session, mode = rows.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+        before = session.conf.get(mode)
+        session.conf.set(mode, "dynamic")
+        try:
+            rows.hint("rebalance", partition).write.mode("overwrite").insertInto(self.name(table))
+        finally:
+            session.conf.set(mode, before)
         self.spark.catalog.refreshTable(self.name(table))
+        if values := set(values):
+            for value in values - {row[0] for row in rows.select(partition).distinct().collect()}:
+                self.drop_partition(table, partition, value)
 
     def read(self, table: str) -> DataFrame:
         """The stored rows.  Appends refresh this session's file listing, also when the
@@ -129,25 +170,39 @@ def table_schema(model: Model, table: str, staged: T.StructType) -> T.StructType
     return T.StructType(fields)
 
 
+def model_differences(vault: Vault, model: Model, staged: T.StructType, tables: Iterable[str] | None = None) -> list[Difference]:
+    """How the stored tables differ from the model, by column.
+
+    Column order, the case of names and the storage partition are no difference, nor is a missing table.
+    """
+    found = []
+    for t in (tables or [t.name for t in model.tables]):
+        if not vault.exists(t):
+            continue
+        named = lambda schema: {f.name.lower(): (f.name, f.dataType.simpleString()) for f in schema if f.name != model.audit.load_date}
+        wanted, stored = named(table_schema(model, t, staged)), named(vault.read(t).schema)
+        for key, (name, kind) in (stored | wanted).items():
+            if key not in stored:
+                found.append(Difference(t, name, "missing", kind, None))
+            elif key not in wanted:
+                found.append(Difference(t, name, "extra", None, kind))
+            elif stored[key][1] != kind:
+                found.append(Difference(t, name, "type", kind, stored[key][1]))
+    return found
+
+
 def create_model_tables(vault: Vault, model: Model, staged: T.StructType, tables: Iterable[str] | None = None) -> None:
     """Create every model table that is missing, with field descriptions as column comments.
 
-    Fails before it creates anything when a stored table's columns or types are no longer the model's.
+    Fails before it creates anything when stored tables no longer have the model's columns and types.
     """
+    tables = list(tables or [t.name for t in model.tables])
+    if differences := model_differences(vault, model, staged, tables):
+        raise ModelChanged(differences)
     comments = {f.name: f.description for f in model.fields if f.description}
-    missing = {}
-    for t in (tables or [t.name for t in model.tables]):
-        schema = table_schema(model, t, staged)
+    for t in tables:
         if not vault.exists(t):
-            missing[t] = schema
-            continue
-        stored = {f.name: f.dataType.simpleString() for f in vault.read(t).schema if f.name != model.audit.load_date}
-        wanted = {f.name: f.dataType.simpleString() for f in schema if f.name != model.audit.load_date}
-        if stored != wanted:
-            changed = sorted(c for c in stored | wanted if stored.get(c) != wanted.get(c))
-            raise ModelChanged(f"vault table {vault.database}.{t} differs from the model in {changed}")
-    for t, schema in missing.items():
-        vault.create(t, schema, comments=comments)
+            vault.create(t, table_schema(model, t, staged), comments=comments)
 
 
 def full_refresh(vault: Vault, model: Model, staged: T.StructType, rows: dict[str, DataFrame]) -> None:
