@@ -37,3 +37,20 @@ def test_append_to_a_missing_table_fails(spark):
     with pytest.raises(VaultTableMissing):
         vault.append("shop_hub", spark.range(1))
     assert not vault.exists("shop_hub")
+
+
+def test_rebuilt_tables_change_over_when_complete(spark):
+    vault = new_vault(spark, "rebuilt")
+    one = lambda target, n: (target.create("a", spark.range(1).schema, partition=None), target.append("a", spark.range(n)))
+    one(vault, 1)
+    vault.create("b", spark.range(1).schema, partition=None)
+    with pytest.raises(KeyError), vault.rebuilt(["a"]) as new:
+        one(new, 2)
+        raise KeyError("stopped")
+    assert vault.read("a").count() == 1 and len(vault.tables()) == 3
+    for n in (3, 4):
+        with vault.rebuilt(["a"]) as new:
+            assert not new.exists("a") and new.exists("b")
+            one(new, n)
+            assert vault.read("a").count() == (1 if n == 3 else 3)
+        assert vault.read("a").count() == n and len(vault.tables()) == 2

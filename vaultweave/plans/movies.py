@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultweave.functions.audit import LoadStamp
@@ -26,6 +26,7 @@ from vaultweave.functions.hashing import with_hashes
 from vaultweave.model import Field, Model, Table
 from vaultweave.operators.checks import key_collisions
 from vaultweave.operators.delta import latest_rows
+from vaultweave.operators.sequence import numbered
 from vaultweave.operators.staging import stage, target_rows
 from vaultweave.plans.common import new_vault, stamp
 from vaultweave.plans.load import computed_once, load_batch, load_deliveries, quarantine, stored_rows
@@ -260,15 +261,15 @@ def first_load_movie_vault(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_movie_vault(vault: Vault, lines: DataFrame, files: DataFrame, load: LoadStamp) -> None:
-    """Drop only the movie model's tables, recreate them partitioned, and reload from the source."""
-    with computed_once(records_from_lines(lines, files)) as recs:
-        recs.count()  # the old tables go only once the source has been parsed
+    """Rebuild only the movie model's tables and its quarantine from the source, partitioned.
+
+    The old tables stay in use until all new ones are complete; a refresh that stops changes nothing for readers.
+    """
+    tables = [t.name for t in MOVIE_MODEL.tables]
+    with computed_once(records_from_lines(lines, files)) as recs, vault.rebuilt([*tables, QUARANTINE]) as new:
         staged = stage(typed_records(recs), MOVIE_MODEL, load)
-        rows = {t.name: target_rows(staged, MOVIE_MODEL, t.name) for t in MOVIE_MODEL.tables}
-        full_refresh(vault, MOVIE_MODEL, staged.schema, rows)
-        # the rejects are rebuilt with the tables, so a second refresh leaves the same quarantine
-        vault.drop(QUARANTINE)
-        quarantine(vault, QUARANTINE, record_rejects(recs), "file_id")
+        full_refresh(new, MOVIE_MODEL, staged.schema, {t: target_rows(staged, MOVIE_MODEL, t) for t in tables})
+        quarantine(new, QUARANTINE, record_rejects(recs), "file_id")
 
 
 # ---------------------------------------------------------- per-delivery loads
@@ -323,6 +324,46 @@ def movie_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return key_collisions(staged, MOVIE_MODEL, [t.name for t in targets])
 
 
+# ------------------------------------------------------- deletions at source
+STATUS_SAT = "movie_status_sat"
+
+
+def presence_changes(held: DataFrame, files: DataFrame) -> DataFrame:
+    """Each movie with the files at which it appears, disappears or returns: (name, file_id, delivered_at, deleted).
+
+    ``held`` has the distinct movies of each file.  Every file counts as the complete list of movies at its
+    time, in (delivered_at, file_id) order; one without any movie is skipped.  A movie's changes come from the
+    gaps between the numbers of the files that hold it.
+    """
+    order = numbered(files.select("file_id", "delivered_at").join(held, "file_id", "left_semi"), ["delivered_at", "file_id"], "_n")
+    w = Window.partitionBy("name").orderBy("_n")
+    seen = held.join(order.select("file_id", "_n"), "file_id").select("name", "_n", F.lag("_n").over(w).alias("_before"), F.lead("_n").over(w).alias("_after"))
+    appears = F.when(F.col("_before").isNull() | (F.col("_before") < F.col("_n") - 1), F.struct(F.col("_n").alias("n"), F.lit(False).alias("deleted")))
+    ends = F.when(F.col("_after").isNull() | (F.col("_after") > F.col("_n") + 1), F.struct((F.col("_n") + 1).alias("n"), F.lit(True).alias("deleted")))
+    changes = seen.select("name", F.explode(F.array_compact(F.array(appears, ends))).alias("_c"))
+    # there is no file after the last one, so a movie in the last file is not deleted
+    return changes.join(order, F.col("_c.n") == F.col("_n")).select("name", "file_id", "delivered_at", F.col("_c.deleted").alias("deleted"))
+
+
+def load_movie_status(vault: Vault, records: DataFrame, files: DataFrame) -> None:
+    """Store the movies' presence in the source as a satellite of the movie hub, built anew from all files."""
+    named = records.where(~F.col("malformed") & F.col("name").isNotNull()).select("file_id", "name").distinct()
+    with computed_once(named) as held:
+        changes = with_hashes(presence_changes(held, files), {"hk_rkggl_movie": ["name"]})
+        rows = changes.withColumns(LoadStamp.of_delivery("delivered_at", RSRC).columns() | {"META_IS_DELETED": F.col("deleted")})
+        rows = rows.select("hk_rkggl_movie", "file_id", "LDTS", "RSRC", "META_IS_DELETED", "META_JOB_INSTANCE_ID")
+        if not vault.exists(STATUS_SAT):
+            vault.create(STATUS_SAT, rows.schema, partition=None)
+        vault.rewrite(STATUS_SAT, rows)
+
+
+def track_deleted_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """When each movie appeared in the source, disappeared from it or returned."""
+    vault, files = new_vault(spark, "movie_status"), movie_deliveries(spark, folder)
+    load_movie_status(vault, records_from_lines(movie_lines(spark, folder), files), files)
+    return vault.read(STATUS_SAT).select("hk_rkggl_movie", "file_id", "LDTS", "META_IS_DELETED")
+
+
 def quarantine_summary(files: DataFrame, records: DataFrame, rejects: DataFrame) -> DataFrame:
     """Per delivery, how many records it holds, how many are malformed or rejected, and failed casts by field.
 

@@ -7,7 +7,11 @@ and live in one database per vault.  Appends are positional in Spark
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import re
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,22 +59,62 @@ def _ddl(schema: T.StructType, comments: dict[str, str] | None = None) -> str:
 
 
 class Vault:
-    """One database of vault tables under a location."""
+    """One database of vault tables under a location.
+
+    Tables can be rebuilt while they are read (:meth:`rebuilt`).  The database's properties then say under
+    which name each of them is stored at present.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
+        self.building: dict[str, str] = {}
         loc = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
 
     def database_of(self, table: str) -> str:
         return self.database
 
+    def stored_name(self, table: str) -> str:
+        """The table's name in its database."""
+        return self.building.get(table) or self._properties(self.database_of(table)).get(f"current.{table}", table)
+
     def name(self, table: str) -> str:
-        return f"`{self.database_of(table)}`.`{table}`"
+        return f"`{self.database_of(table)}`.`{self.stored_name(table)}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database_of(table)}.{table}")
+        return self.spark.catalog.tableExists(f"{self.database_of(table)}.{self.stored_name(table)}")
+
+    def _properties(self, database: str) -> dict[str, str]:
+        rows = self.spark.sql(f"DESCRIBE DATABASE EXTENDED `{database}`").where("info_name = 'Properties'").collect()
+        return dict(re.findall(r"\(((?:current|building)[.]\w+),(\w*)\)", rows[0][1] if rows else ""))
+
+    @contextmanager
+    def rebuilt(self, tables: Sequence[str]) -> Iterator[Vault]:
+        """A vault in which the given tables are missing, to be built anew; they replace the old ones on leaving.
+
+        Until then, and after a stop at any point, readers find the old tables complete.  All tables of a
+        database change over in one step of the catalog.  The next rebuild removes what a stopped one left.
+        """
+        new, run = copy(self), uuid.uuid4().hex[:8]
+        new.building = {t: f"{t}__{run}" for t in tables}
+        databases = {self.database_of(t): [u for u in tables if self.database_of(u) == self.database_of(t)] for t in tables}
+        for database, members in databases.items():
+            known = self._properties(database)
+            for t in members:
+                if left := known.get(f"building.{t}"):
+                    self.spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{left}`")
+            self._set(database, {f"building.{t}": new.building[t] for t in members})
+        yield new
+        old = [self.name(t) for t in tables]
+        for database, members in databases.items():
+            self._set(database, {f"current.{t}": new.building[t] for t in members} | {f"building.{t}": "" for t in members})
+        for name in old:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _set(self, database: str, properties: Mapping[str, str]) -> None:
+        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        self.spark.sql(f"ALTER DATABASE `{database}` SET DBPROPERTIES ({pairs})")
 
     def create(self, table: str, schema: T.StructType, partition: str | None = AUDIT.load_date,
                comments: dict[str, str] | None = None) -> None:
@@ -107,6 +151,11 @@ class Vault:
         rows.select(*[F.col(f"`{c}`") for c in cols]).hint("rebalance", *by).write.insertInto(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
 
+    def rewrite(self, table: str, rows: DataFrame) -> None:
+        """Replace all rows of a table; ``rows`` must not come from it."""
+        rows.select(*[F.col(f"`{c}`") for c in self.columns(table)]).write.mode("overwrite").insertInto(self.name(table))
+        self.spark.catalog.refreshTable(self.name(table))
+
     def drop_partition(self, table: str, partition: str, value: object) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (`{partition}` = '{value}')")
         self.spark.catalog.refreshTable(self.name(table))
@@ -139,6 +188,7 @@ class Vault:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
     def tables(self) -> list[str]:
+        """Names of all tables stored in the database, also of those being built."""
         return [t.name for t in self.spark.catalog.listTables(self.database)]
 
 
@@ -206,9 +256,7 @@ def create_model_tables(vault: Vault, model: Model, staged: T.StructType, tables
 
 
 def full_refresh(vault: Vault, model: Model, staged: T.StructType, rows: dict[str, DataFrame]) -> None:
-    """Drop only this model's tables, recreate them partitioned, and write all rows."""
-    for t in model.tables:
-        vault.drop(t.name)
+    """Create only this model's tables anew in ``vault``, partitioned, and write all rows."""
     create_model_tables(vault, model, staged)
     for t in model.load_order():
         if t.name in rows:
