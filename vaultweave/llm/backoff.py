@@ -57,30 +57,29 @@ def words_of(chunk: pa.Table) -> Words:
 
 
 def own_counts(grams: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """How often each word's n-gram occurs in its own document."""
-    order = np.lexsort((grams, doc))
-    g, d = grams[order], doc[order]
-    run = np.cumsum(np.append(True, (g[1:] != g[:-1]) | (d[1:] != d[:-1]))[:len(g)]) - 1
+    """How often each word's n-gram, given by its number, occurs in its own document."""
+    key = (doc << 32) | grams
+    order = np.argsort(key)
+    run = np.cumsum(np.diff(key[order], prepend=-1) != 0) - 1
     counts = np.empty(len(grams), np.int64)
-    counts[order] = np.bincount(run)[run] if len(run) else 0
+    counts[order] = np.bincount(run)[run]
     return counts
 
 
-def scores(words: Words, order: int, distinct: np.ndarray, totals: np.ndarray, corpus_words: int) -> np.ndarray:
+def scores(words: Words, place: np.ndarray, fits: np.ndarray, totals: np.ndarray, corpus_words: int) -> np.ndarray:
     """Each document's summed log probability.
 
     A word gets the relative count of the longest n-gram that other documents hold, times 0.4 for each
-    word of context given up; a word found nowhere else counts as seen once in the whole corpus.
+    word of context given up; a word found nowhere else counts as seen once in the whole corpus.  ``place`` is
+    where ``totals`` has the count of each n-gram that ``fits``.
     """
     if not len(words.hashes):
         return np.zeros(len(words.counts))
-    grams, fits = grams_of(words, order)
     doc = np.repeat(np.arange(len(words.counts)), words.counts)
-    at = np.minimum(np.searchsorted(distinct, grams), len(distinct) - 1)
-    elsewhere = totals[at].astype(np.int64) - np.stack([own_counts(g, doc) for g in grams])
+    elsewhere = totals[place].astype(np.int64) - np.stack([own_counts(g, doc) for g in place])
     rest, longest = np.maximum(corpus_words - words.counts[doc], 1), fits.sum(axis=0)
     result = np.log(1 / (rest + 1)) + np.log(BACKOFF) * (longest - 1)
-    for n in range(order):
+    for n in range(len(place)):
         context = rest if n == 0 else np.append(1, elsewhere[n - 1][:-1])
         seen = fits[n] & (elsewhere[n] > 0)
         result[seen] = np.log(elsewhere[n][seen] / context[seen]) + np.log(BACKOFF) * (longest[seen] - n - 1)
@@ -128,7 +127,11 @@ def backoff_scores(docs: DataFrame, order: int = 3, id_column: str = "doc_id", t
         words = words_of(chunk)
         grams, fits = grams_of(words, order)
         totals = [unpack(t) for t in found.sort_by("part")["totals"].to_pylist()] if found.num_rows else []
-        sums = scores(words, order, np.unique(grams[fits]), np.concatenate([np.zeros(0, np.uint64), *totals]), corpus_words)
+        place = np.full(grams.shape, len(words.hashes) * order)  # a number of its own for what is no whole n-gram
+        place[fits] = np.unique(grams[fits], return_inverse=True)[1]
+        known = np.zeros(place.max(initial=0) + 1, np.uint64)
+        known[:sum(map(len, totals))] = np.concatenate([np.zeros(0, np.uint64), *totals])
+        sums = scores(words, place, fits, known, corpus_words)
         perplexity = np.exp(-sums / np.maximum(words.counts, 1))
         return pa.table([chunk["id"], pa.array(words.counts, pa.int64()), pa.array(sums), pa.array(perplexity, mask=words.counts == 0)],
                         names=["id", "n_words", "log_score", "perplexity"])

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultweave.llm.frames import packed, slices
+from vaultweave.llm.frames import field, packed, slices
 
 NO_PAIR = np.int64(1) << 40
 CACHED_WORDS = 250_000  # words whose ids a task remembers between batches
@@ -134,11 +134,11 @@ def encode(docs: DataFrame, tokenizer: str, text_column: str = "text") -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts_to_ids = shared.value.encoder()
-        for batch in slices(batches, 1):
-            ids = texts_to_ids(pc.fill_null(batch.column(1), "").to_pylist())
+        for batch in slices(batches, text_column):
+            ids = texts_to_ids(pc.fill_null(field(batch, text_column), "").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["row", "ids"])
 
-    rows = packed(docs, text=F.col(text_column))
+    rows = packed(docs)
     return rows.mapInArrow(run, rows.select("row", F.lit(b"").alias("ids")).schema)
 
 

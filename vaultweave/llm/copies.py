@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultweave.llm.frames import packed
+from vaultweave.llm.frames import packed, slices
 
 LOWER_ASCII = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 TEXTS = "length int, content long, digest string, text binary, best long, ties long, copies long"
@@ -176,7 +176,7 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = RadixTrie(budget)
-        for batch in batches:
+        for batch in slices(batches, 1):
             for key, text in zip(batch.column(0).to_pylist(), pc.fill_null(batch.column(1), b"").to_pylist()):
                 text = text.translate(LOWER_ASCII)
                 trie.add(text, [hashlib.sha256(text).hexdigest(), key, 1, 1])
@@ -184,7 +184,7 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = RadixTrie(budget)
-        for batch in batches:
+        for batch in slices(batches, 3):
             _, _, digests, texts, best, ties, copies = (c.to_pylist() for c in batch.columns)
             for text, *entry in zip(texts, digests, best, ties, copies):
                 trie.add(text, entry)

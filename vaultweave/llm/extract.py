@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultweave.llm.frames import packed, slices
+from vaultweave.llm.frames import field, packed, slices
 from vaultweave.llm.markup import events
 
 LONG = 80  # characters from which a block can be content by its stop words alone
@@ -186,10 +186,12 @@ def extracted(pages: DataFrame, html_column: str = "html") -> DataFrame:
     Character references are decoded and white space within a block becomes one space.  A null page counts as
     empty.  Pages are scanned whole, in time proportional to their length.
     """
-    rows = packed(pages, text=F.coalesce(F.col(html_column), F.lit("")))
+    rows = packed(pages)
+    result = rows.select("row", F.lit("").alias("text")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([main_text(page.as_py()) for page in batch.column(1)], pa.string())], schema=batch.schema)
+        for batch in slices(batches, html_column):
+            texts = [main_text(page.as_py() or "") for page in field(batch, html_column)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
 
-    return rows.mapInArrow(run, rows.schema)
+    return rows.mapInArrow(run, result)

@@ -18,28 +18,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vaultweave.llm.frames import packed, slices
+from vaultweave.llm.frames import field, packed, saved, slices
 from vaultweave.llm.words import LOWER, PLAIN, find_words, text_bytes, windows
 
-BROADCAST_BYTES = 64 << 20  # of benchmark text in one block
+BROADCAST_BYTES = 16 << 20  # of benchmark text in one block, whose windows take about ten times as much memory
 
 
 class BenchmarkWindows:
-    """The distinct windows of benchmark items: sorted hashes by window length, and each window's words and items."""
+    """The windows of benchmark items as flat arrays: by window length, sorted hashes with each window's first word and item."""
 
     def __init__(self, items: list[tuple], size: int):
         data, offsets = text_bytes(pa.array([text for _, text in items], pa.large_string()))
         words = find_words(data, offsets, PLAIN)
+        self.text, self.starts, self.ends = LOWER[data].tobytes(), words.starts.astype(np.uint32), words.ends.astype(np.uint32)
+        self.names = [str(name) for name, _ in items]
         hashes, at = windows(words, size)
         item = np.searchsorted(words.first, at, side="right") - 1
         lengths = np.minimum(words.counts[item], size)
-        self.hashes: dict[int, np.ndarray] = {int(n): np.unique(hashes[lengths == n]) for n in np.unique(lengths)}
-        self.items: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
-        low = LOWER[data].tobytes()
-        for i, first, n in zip(item, at, lengths):
-            key = tuple(low[a:b] for a, b in zip(words.starts[first:first + n], words.ends[first:first + n]))
-            self.items[key].add(str(items[i][0]))
-        self.items = dict(self.items)
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for n in np.unique(lengths):
+            some = np.flatnonzero(lengths == n)
+            some = some[np.argsort(hashes[some], kind="stable")]
+            self.windows[int(n)] = hashes[some], at[some].astype(np.uint32), item[some].astype(np.uint32)
+
+    def words_at(self, first: int, n: int) -> tuple[bytes, ...]:
+        return tuple(self.text[a:b] for a, b in zip(self.starts[first:first + n].tolist(), self.ends[first:first + n].tolist()))
+
+    def items_with(self, words: tuple[bytes, ...], window_hash: np.uint64) -> frozenset[str]:
+        """Names of the items in which exactly these words follow each other."""
+        hashes, first, item = self.windows[len(words)]
+        a, b = np.searchsorted(hashes, window_hash), np.searchsorted(hashes, window_hash, side="right")
+        return frozenset(self.names[i] for f, i in zip(first[a:b].tolist(), item[a:b].tolist()) if self.words_at(f, len(words)) == words)
 
 
 def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str, size: int) -> Iterator[BenchmarkWindows]:
@@ -61,38 +70,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10, id_column:
     window; an item without words or text is never found.  A null text has no words and no hits.
     """
     spark = docs.sparkSession
-    found = packed(docs, text=F.col(text_column)).withColumns({
+    found = packed(docs).withColumns({
         "n_words": F.lit(None).cast("long"), "items": F.array().cast("array<string>"),
         "hits": F.array().cast("array<struct<first:int,last:int,start:int,stop:int>>")})
-    for block in benchmark_blocks(benchmark, item_column, text_column, size):
-        found = found.mapInArrow(scanner(spark.sparkContext.broadcast(block), size), found.schema)
-    return found.drop("text")
+    for k, block in enumerate(benchmark_blocks(benchmark, item_column, text_column, size)):
+        found = saved(found) if k else found  # so that a task holds one block at a time
+        found = found.mapInArrow(scanner(spark.sparkContext.broadcast(block), size, text_column), found.schema)
+    return found
 
 
-def scanner(shared, size: int):
+def scanner(shared, size: int, text_column: str):
     """A task function that adds one block's hits to those that earlier blocks found."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in slices(batches, 1):
-            data, offsets = text_bytes(batch.column(1))
+        block, known = shared.value, {}
+        for batch in slices(batches, text_column):
+            data, offsets = text_bytes(field(batch, text_column))
             words = find_words(data, offsets, PLAIN)
             hit = np.zeros(len(words.hashes) + 1, np.int32)
             names: dict[int, set[str]] = defaultdict(set)
             low = None
-            for n, hashes in known.hashes.items():
+            for n, (hashes, *_) in block.windows.items():
                 mine, at = windows(words, n, whole_if_shorter=False)
                 place = np.minimum(np.searchsorted(hashes, mine), len(hashes) - 1)
-                for first in at[hashes[place] == mine]:
+                found = np.flatnonzero(hashes[place] == mine)
+                for first, window_hash in zip(at[found].tolist(), mine[found]):
                     low = LOWER[data].tobytes() if low is None else low
-                    key = tuple(low[a:b] for a, b in zip(words.starts[first:first + n], words.ends[first:first + n]))
-                    if items := known.items.get(key):
+                    key = tuple(low[a:b] for a, b in zip(words.starts[first:first + n].tolist(), words.ends[first:first + n].tolist()))
+                    if key not in known:
+                        known[key] = block.items_with(key, window_hash)
+                    if known[key]:
                         hit[first] += 1
                         hit[first + n] -= 1
-                        names[int(np.searchsorted(words.first, first, side="right")) - 1] |= items
+                        names[int(np.searchsorted(words.first, first, side="right")) - 1] |= known[key]
             covered = np.cumsum(hit[:-1]) > 0
-            before = batch.column(4)
-            spans, items = before.to_pylist(), batch.column(3).to_pylist()
+            before = batch.column(3)
+            spans, items = before.to_pylist(), batch.column(2).to_pylist()
             for doc, new in names.items():
                 first = int(words.first[doc])
                 mark = covered[first:words.first[doc + 1]].copy()
@@ -100,8 +113,8 @@ def scanner(shared, size: int):
                     mark[span["first"]:span["last"]] = True
                 spans[doc] = runs(mark, words.starts[first:], words.ends[first:], int(offsets[doc]))
                 items[doc] = sorted({*items[doc], *new})
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words.counts, pa.int64()),
-                                              pa.array(items, batch.column(3).type), pa.array(spans, before.type)], schema=batch.schema)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words.counts, pa.int64()), pa.array(items, batch.column(2).type),
+                                              pa.array(spans, before.type)], schema=batch.schema)
 
     return scan
 

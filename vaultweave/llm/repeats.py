@@ -7,8 +7,9 @@ A byte is repeated when a string of ``length`` bytes that covers it also starts
    whose anchor stands nowhere else hold nothing repeated and go no further.
 2. Runs that are equal as a whole are repeated as a whole.
 3. What is left shares an anchor with different surroundings.  Those surroundings are gathered by anchor.
-   Each batch of them becomes a shard with a Burrows-Wheeler transform of its own, and the shards are
-   merged by refining how their sorted suffixes interleave.  After as many rounds as ``length`` has
+   Of each batch, the stretches whose strings have a hash that occurs again become shards, each with a
+   Burrows-Wheeler transform of its own, and the shards are merged by refining how their sorted suffixes
+   interleave.  After as many rounds as ``length`` has
    symbols, suffixes in one interval share that many bytes.  The alphabet is words of 8 bytes: a text is
    read as 8 strings, one from each of its first 8 bytes on, so 25 rounds decide 200 bytes.
 4. An anchor with more surroundings than one task should hold is counted by hashes of whole strings.
@@ -156,10 +157,35 @@ def ranges_of(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 FOUND = "key long, first long, last long"
 
 
+def recurring(texts: list[bytes], keys: list[int], starts: list[int], length: int) -> tuple[list[bytes], list[int], list[int]]:
+    """The stretches of the texts in which every string of ``length`` bytes has a hash that occurs again among them.
+
+    Equal strings have equal hashes, so no repeated string is lost.
+    """
+    sizes = np.array([len(t) for t in texts])
+    hashes = rolling(np.frombuffer(b"".join(texts), np.uint8), length)[0]
+    first = np.cumsum(sizes) - sizes
+    within = np.arange(len(hashes)) - np.repeat(first, sizes)
+    whole = np.flatnonzero(within <= np.repeat(sizes, sizes) - length)
+    order = whole[np.argsort(hashes[whole])]
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    again = np.zeros(len(hashes) + 1, bool)
+    again[order[np.append(False, same) | np.append(same, False)]] = True
+    opens = again[:-1] & ~(np.append(False, again[:-2]) & (within > 0))
+    begins = np.flatnonzero(opens)
+    ends = np.flatnonzero(again[:-1] & (~again[1:] | np.append(within[1:] == 0, True))) + 1
+    text = np.searchsorted(first, begins, side="right") - 1
+    places = [(t, int(a - first[t]), int(b - first[t])) for t, a, b in zip(text.tolist(), begins, ends)]
+    return [texts[t][a:b + length - 1] for t, a, b in places], [keys[t] for t, _, _ in places], [starts[t] + a for t, a, _ in places]
+
+
 def merge_surroundings(length: int):
     """A task function: surroundings sorted by anchor in, ranges of repeated starts out."""
 
     def shared(texts: list[bytes], keys: list[int], starts: list[int]) -> Iterator[pa.RecordBatch]:
+        texts, keys, starts = recurring(texts, keys, starts, length)
+        if not texts:
+            return
         cuts = np.searchsorted(np.cumsum([len(t) for t in texts]), np.arange(SHARD, sum(map(len, texts)), SHARD)) + 1
         bounds = np.unique([0, *cuts[cuts < len(texts)], len(texts)])
         shards = [Shard(texts[a:b], length // WORD) for a, b in zip(bounds, bounds[1:])]

@@ -9,8 +9,11 @@ word is harmless cancel the matches they cover.  The weight found is normalised
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from dataclasses import field as default
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultweave.llm.frames import packed, slices
+from vaultweave.llm.frames import field, packed, slices
 from vaultweave.llm.minhash import shingle_sets
 
 # Look-alike letters of Cyrillic and Greek, and digits and signs used for letters.
@@ -28,6 +31,7 @@ FOLD = str.maketrans({**{chr(i): " " for i in range(128) if not chr(i).isalnum()
                       **{chr(0xFF21 + i): chr(97 + i) for i in range(26)}, **{chr(0xFF41 + i): chr(97 + i) for i in range(26)},
                       **LOOKALIKES, **DIGITS})
 HARMLESS = ("trash can", "trash bin", "trash bag", "clown fish", "class clown", "white trash bag")
+RARE = 3.0  # nats: fewer than one term in 20 lexicons enters by chance
 PREFIXES = range(4, 8)  # lengths of word beginnings that may enter the lexicon
 
 
@@ -50,7 +54,7 @@ class Lexicon:
     harmless: tuple[str, ...] = HARMLESS
     slope: float = 4.0
     offset: float = -4.0
-    automaton: object = field(default=None, repr=False)
+    automaton: object = default(default=None, repr=False)
 
     def __getstate__(self):
         return {**self.__dict__, "automaton": None}
@@ -68,8 +72,10 @@ class Lexicon:
             return 0.0
         folded = fold(text)
         found = [(end - size + 1, end, weight) for end, (size, weight) in self.automaton.iter(folded)]
-        covered = [(a, b) for a, b, weight in found if weight is None]
-        total = sum(w for a, b, w in found if w is not None and not any(x <= a and b <= y for x, y in covered))
+        phrases = sorted((a, b) for a, b, weight in found if weight is None)
+        starts, reach = [a for a, _ in phrases], list(accumulate((b for _, b in phrases), max))  # how far phrases up to here go
+        covered = lambda a, b: (k := bisect_right(starts, a)) and reach[k - 1] >= b
+        total = sum(w for a, b, w in found if w is not None and not covered(a, b))
         return math.log1p(total / math.log(math.e + folded.count(" "))) if total else 0.0
 
     def score(self, text: str) -> float:
@@ -122,7 +128,11 @@ def learn(docs: DataFrame, labels: DataFrame, toxic: int = 2000, clean: int = 40
         # how surprising the toxic share is, in nats, if the term had nothing to do with toxicity
         surprise = t * F.log(t / n / share) + F.when(n > t, (n - t) * F.log((n - t) / n / (1 - share))).otherwise(0)
         counts = sample.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        rows = counts.where((t > 0) & (t / n > (1 + share) / 2) & (surprise > 15)).orderBy(F.length("term"), "term").limit(20_000).collect()
+        counts = counts.cache()
+        chance = math.log(max(counts.count(), 1)) + RARE  # so surprising is hardly any of so many terms by chance
+        rows = counts.where((t > 0) & (t / n > (1 + share) / 2) & (surprise > chance)).collect()  # from the bounded sample alone
+        counts.unpersist()
+        rows.sort(key=lambda r: (len(r["term"]), r["term"]))
         weights: dict[str, float] = {}
         for r in rows:
             if not any(r["term"][:k] in weights for k in range(2, len(r["term"]))):  # its beginning is listed
@@ -156,11 +166,11 @@ def score(docs: DataFrame, lexicon: Lexicon, text_column: str = "text") -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [shared.value.score(t.as_py() or "") for t in batch.column(1)]  # one text at a time in memory
+        for batch in slices(batches, text_column):
+            scores = [shared.value.score(t.as_py() or "") for t in field(batch, text_column)]  # one text at a time in memory
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["row", "score"])
 
-    rows = packed(docs, text=F.col(text_column))
+    rows = packed(docs)
     return rows.mapInArrow(run, rows.select("row", F.lit(0.0).alias("score")).schema)
 
 
