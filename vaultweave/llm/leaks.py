@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from vaultweave.llm.frames import field, packed, saved, slices
 from vaultweave.llm.words import LOWER, PLAIN, find_words, text_bytes, windows
 
-BROADCAST_BYTES = 16 << 20  # of benchmark text in one block, whose windows take about ten times as much memory
+BROADCAST_BYTES = 8 << 20  # of benchmark text in one block; finding its windows takes about 40 times as much memory
 
 
 class BenchmarkWindows:
