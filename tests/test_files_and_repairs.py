@@ -23,6 +23,8 @@ def test_csv_roundtrip_keeps_every_value(spark):
     write_csv(df, path)
     back = read_csv(spark, path, "id bigint, t string")
     assert sorted(back.collect()) == sorted(df.collect())
+    turned = read_csv(spark, path, "t string, id int")
+    assert turned.columns == ["t", "id"] and sorted(r["id"] for r in turned.collect()) == list(range(1, 11))
 
 
 def test_changed_sets_keep_first_and_changed_sets_only(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vaultweave.model import AUDIT, AuditNames
@@ -49,30 +49,6 @@ class LoadStamp:
         }
 
 
-def constant_column(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))
-
-
-def load_timestamp(df: DataFrame, load_ts, names: AuditNames = AUDIT) -> DataFrame:
-    return df.withColumn(names.ldts, _as_column(load_ts, "timestamp"))
-
-
-def record_source(df: DataFrame, source: str, names: AuditNames = AUDIT) -> DataFrame:
-    return df.withColumn(names.rsrc, F.lit(source))
-
-
-def deleted_flag(df: DataFrame, names: AuditNames = AUDIT) -> DataFrame:
-    return df.withColumn(names.is_deleted, F.lit(False))
-
-
-def job_instance(df: DataFrame, job_id, names: AuditNames = AUDIT) -> DataFrame:
-    return df.withColumn(names.job_instance, _as_column(job_id, "bigint"))
-
-
-def add_audit(df: DataFrame, stamp: LoadStamp, names: AuditNames = AUDIT) -> DataFrame:
-    return df.withColumns(stamp.columns(names))
-
-
 def load_date(names: AuditNames = AUDIT) -> Column:
     """Daily storage partition of a row: the UTC date of its LDTS."""
     return F.to_date(F.to_utc_timestamp(F.col(names.ldts), F.current_timezone()))

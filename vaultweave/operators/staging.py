@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vaultweave.functions.audit import LoadStamp
 from vaultweave.functions.hashing import SEP, with_hashes
@@ -20,22 +19,6 @@ from vaultweave.model import HUB, LINK, SAT, Model
 from vaultweave.operators.dedup import dedup_rows
 
 
-def select_present(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep the requested columns in first-mention order, skipping absent and repeated names."""
-    have = {c.lower(): c for c in df.columns}
-    seen: list[str] = []
-    for c in cols:
-        real = have.get(c.lower())
-        if real is not None and real not in seen:
-            seen.append(real)
-    return df.select(*[F.col(f"`{c}`") for c in seen])
-
-
-def typed_select(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Fix the output columns to ``schema``: its names, order and types."""
-    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def stage_keys(
     df: DataFrame, model: Model, delimiter: str = SEP, null_token: str = NULL_TOKEN, legacy_last_parent: bool = False
 ) -> DataFrame:

@@ -19,6 +19,7 @@ then parsed by one task, so large tables should be written as many files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARK = "\u0000"
@@ -59,5 +60,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
-    """Read CSV files with a header, matching columns by header name and casting to ``schema``."""
-    return spark.read.schema(schema).options(**read_options(sep)).csv(path)
+    """Read CSV files with a header; columns are matched by name, whatever their order, and cast to ``schema``."""
+    fields = T.StructType.fromDDL(schema).fields if isinstance(schema, str) else schema.fields
+    text = spark.read.options(**read_options(sep)).csv(path)
+    return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in fields])
