@@ -89,3 +89,10 @@ def test_components_of_long_chains(spark):
     random.Random(5).shuffle(links)
     found = components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()
     assert {r["node"]: r["label"] for r in found} == {**{i: 0 for i in range(1, 301)}, 2000: 1000, 3000: 1000, 4000: 1000}
+
+
+def test_a_unique_text_that_shares_an_id_stays(spark):
+    near, unique = sentence(0, 60), sentence(500, 60)
+    docs = documents(spark, [near, f"{near} end", f"{near} stop"]).unionByName(documents(spark, [unique], first=1))
+    left = sorted((r["doc_id"], r["text"]) for r in minhash.drop_near_copies(docs).collect())
+    assert left == [(0, near), (1, f"{near} end"), (1, unique)]

@@ -1,6 +1,6 @@
 import gzip
 
-from vaultweave.llm.warc import derivatives, derive, digest, headers
+from vaultweave.llm.warc import derivatives, derive, digest, headers, read_page
 
 
 def response(body, http="Content-Type: text/html; charset=latin-1\r\n", kind="response"):
@@ -33,3 +33,10 @@ def test_repeated_fields_and_all_gzip_members_are_kept():
         about, text = (row[7] for row in derive(response(body + tail, "Content-Encoding: gzip\r\nVia: 1.1 a\r\nLink: <b>\r\nVia: 1.1 c\r\n")))
         assert text == f"one\n{long}\nend"
         assert "http-via: 1.1 a\r\nhttp-link: <b>\r\nhttp-via: 1.1 c\r\n" in about
+
+
+def test_broken_pages_are_read_in_one_scan():
+    assert read_page("<head><title>A &amp; B</title><p>text<a href=x>y</a><template>n<template>o</template>o</template>z") == ("A & B", "text y z", 1)
+    for tag in ("<script ", "<script>", "<title>", "<!--", "<a ", "<template>"):  # large pages made up for the test, with tags that nothing closes
+        title, text, _ = read_page("<p>seen</p>" + tag * 500_000)
+        assert text == "seen"

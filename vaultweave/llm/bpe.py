@@ -143,7 +143,7 @@ def encode(docs: DataFrame, tokenizer: str, text_column: str = "text") -> DataFr
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids_column: str = "ids") -> DataFrame:
-    """Adds the text that packed token ids stand for, as ``decoded``; null ids give an empty text."""
+    """Adds the text that packed token ids stand for, as ``decoded``, in place of any such column; null ids give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(WordBpe.read(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,6 +151,6 @@ def decode(encoded: DataFrame, tokenizer: str, ids_column: str = "ids") -> DataF
             texts = [shared.value.decode(i) for i in pc.fill_null(batch.column(1), b"").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["row", "ids", "decoded"])
 
-    rows = packed(encoded, ids=F.col(ids_column))
+    rows = packed(encoded.drop("decoded"), ids=F.col(ids_column))
     read = rows.mapInArrow(run, rows.select("row", "ids", F.lit("").alias("decoded")).schema)
     return read.select("row.*", "decoded")

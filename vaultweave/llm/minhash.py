@@ -189,7 +189,7 @@ def block_pairs(rows: pa.Table, keys: np.ndarray) -> Iterator[list[pa.Array]]:
 
 
 def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: int = 75) -> DataFrame:
-    """For each document: ``id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
+    """For each document: ``id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and its ``set_hash``.
 
     Words are runs between white space, lower-cased in A-Z.  A text of one to four words has its whole
     sequence as only shingle; a null text or one without words has none and is linked with nothing.  Rows
@@ -228,13 +228,16 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     grouped = classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
     grouped = grouped.select("set_a", "set_b", "n_shingles", F.coalesce("label", "rep").alias("component"))
     return (sketches.join(grouped, ["set_a", "set_b", "n_shingles"], "left")
-            .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
+            .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"), F.col("set_a").alias("set_hash")))
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: int = 75) -> DataFrame:
     """The documents with one left of each component, the one with the smallest id; columns stay as they are.
 
-    Documents without words, and rows with a null id, all stay.
+    Documents without words, and rows with a null id, all stay.  So do rows whose id names texts with different
+    shingles, as one of them may be unique.
     """
-    gone = near_groups(docs, id_column, text_column, threshold).where("id <> component_id").select("id").distinct()
+    ids = near_groups(docs, id_column, text_column, threshold).groupBy("id").agg(
+        F.min("component_id").alias("component_id"), F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
+    gone = ids.where("id <> component_id and low = high").select("id")
     return packed(docs, id=F.col(id_column).cast("long")).join(gone, "id", "left_anti").select("row.*")

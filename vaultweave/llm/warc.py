@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.llm.frames import slices
+from vaultweave.llm.markup import events
 
 DERIVED = "type string, record_id string, refers_to string, target_uri string, date string, source_digest string, block_digest string, text string, record binary"
-HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|template|noscript|head)\b.*?</\1\s*>")
-BREAKS = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|blockquote|pre|hr|dt|dd|form|option)\b[^>]*>")
-TAG = re.compile(r"(?s)<[/!?a-zA-Z][^>]*>")
-TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")
+# Elements whose content no reader sees.
+HIDDEN = frozenset("script style template noscript head title iframe noembed noframes".split())
+IN_HEAD = frozenset("title meta link script style base noscript template".split())
+BREAKS = frozenset("p div br li ul ol h1 h2 h3 h4 h5 h6 tr table section article header footer nav blockquote pre hr dt dd form option".split())
 PIECE = 1 << 16  # bytes unzipped at once, so that many members take no more time than one
-LINK = re.compile(r"(?i)<a\s[^>]*?href\s*=")
+HREF = re.compile(r"(?i)(?:^|\s)href\s*=")
 
 
 def header_lines(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
@@ -90,10 +91,35 @@ def payload(fields: dict[str, str], body: bytes) -> str:
         return body.decode("utf-8", "replace")
 
 
-def plain_text(page: str) -> str:
-    """What a reader sees: no markup, scripts or comments; one line for each block, single spaces."""
-    page = html.unescape(TAG.sub(" ", BREAKS.sub("\n", HIDDEN.sub(" ", page).replace("\n", " "))))
-    return "\n".join(line for line in (" ".join(x.split()) for x in page.split("\n")) if line)
+def read_page(page: str) -> tuple[str, str, int]:
+    """A page's title, what a reader sees of it, and its number of links, in one scan.
+
+    The text has no markup, scripts or comments, one line for each block, and single spaces.  A head without a
+    closing tag ends where the first element of the body starts.
+    """
+    parts, title, links = [], None, 0
+    opened, hidden, depth = "", "", 0  # the tag just before, the outermost hidden element, and how many of its name are open
+    for kind, value, attributes in events(page):
+        if kind == "text":
+            if opened == "title" and title is None:
+                title = value
+            if not hidden:
+                parts.append(value.replace("\n", " "))
+            opened = ""
+            continue
+        opened = value if kind == "open" else ""
+        links += opened == "a" and bool(HREF.search(attributes))
+        if hidden == "head" and opened and opened not in IN_HEAD:
+            hidden = ""
+        if not hidden:
+            parts.append("\n" if value in BREAKS else " ")
+            if opened in HIDDEN:
+                hidden, depth = opened, 1
+        elif value == hidden:
+            depth += 1 if opened else -1
+            hidden = hidden if depth else ""
+    lines = (" ".join(x.split()) for x in html.unescape("".join(parts)).split("\n"))
+    return " ".join(html.unescape(title or "").split()), "\n".join(filter(None, lines)), links
 
 
 def derived(kind: str, source: dict[str, str], content_type: str, body: bytes, source_digest: str) -> tuple[str, str, bytes]:
@@ -118,9 +144,8 @@ def derive(record: bytes) -> list[tuple]:
     status, fields, body = header_lines(block)
     page = payload(dict(fields), body)
     source_digest = source.get("warc-payload-digest") or digest(body)
-    title = TITLE.search(page)
-    facts = [("http-status", status), *((f"http-{k}", v) for k, v in fields), ("title", plain_text(title[1]) if title else ""), ("links", str(len(LINK.findall(page))))]
-    text = plain_text(page)
+    title, text, links = read_page(page)
+    facts = [("http-status", status), *((f"http-{k}", v) for k, v in fields), ("title", title), ("links", str(links))]
     about = "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in facts)
     rows = []
     for kind, content_type, body_text in (("metadata", "application/warc-fields", about), ("conversion", "text/plain; charset=utf-8", text)):
