@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps, with their columns as they
 were; the last adds their token ids (packed little-endian unsigned 32-bit integers).
+
+Null texts count as empty ones.  An empty text is clean, and holds no benchmark passage and no near copy; of
+several empty texts, as of all equal ones, the row with the largest id stays.
 """
 
 from __future__ import annotations
@@ -37,8 +40,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def with_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Adds the token ids of each document's text."""
-    encoded = bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Adds the token ids of each document's text as ``token_ids``, in place of any such column; a null text has none."""
+    encoded = bpe.encode(docs.drop("token_ids"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return encoded.select("row.*", encoded["ids"].alias("token_ids"))
 
 
