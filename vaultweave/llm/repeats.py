@@ -61,14 +61,14 @@ def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(behind[:n - size + 1], ahead[size - 1:n])
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.ndarray]:
+def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, bodies: bool = True) -> list[np.ndarray]:
     """Runs of neighbouring starts whose strings of ``length`` bytes share their anchor's place.
 
-    Returns each run's text, first start, number of starts, anchor, and a hash of all bytes it covers.
+    Returns each run's text, first start, number of starts, anchor, and with ``bodies`` a hash of all bytes it covers.
     """
     if len(data) < length:
-        return [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 2
-    anchors, strings = rolling(data, ANCHOR, length)
+        return [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * (1 + bodies)
+    anchors, *strings = rolling(data, ANCHOR, *[length] * bodies)
     low = np.uint64(2**32 - 1)
     ranked = (anchors & ~low) | np.arange(len(data), dtype=np.uint64)  # of equal hashes, the first counts
     place = (sliding_minimum(ranked[:len(data) - ANCHOR + 1], length - ANCHOR + 1) & low).astype(np.int64)
@@ -78,8 +78,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np
     begins = np.flatnonzero(fits & np.append(True, change))
     ends = np.flatnonzero(fits & np.append(change | ~fits[1:], True))
     # a run has fewer starts than a string has bytes, so its first and last string cover all its bytes
-    body = mix(strings[begins] + mix(strings[ends] + (ends - begins).astype(np.uint64)))
-    return [text[begins], begins - offsets[text[begins]], ends - begins + 1, anchors[place[begins]], body]
+    body = [mix(s[begins] + mix(s[ends] + (ends - begins).astype(np.uint64))) for s in strings]
+    return [text[begins], begins - offsets[text[begins]], ends - begins + 1, anchors[place[begins]], *body]
 
 
 def dense(values: np.ndarray) -> np.ndarray:
@@ -219,6 +219,10 @@ def repeated_ranges(texts: DataFrame, length: int, text_column: str) -> DataFram
     join takes just these two columns, so Spark shuffles the documents once for all of them.
     """
 
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 0, 1 << 20):
+            yield pa.RecordBatch.from_arrays([pa.array(anchored_runs(*text_bytes(batch.column(0)), length, bodies=False)[3].view(np.int64))], names=["anchor"])
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1, 1 << 20):
             text, *found, anchor, body = anchored_runs(*text_bytes(batch.column(1)), length)
@@ -239,8 +243,9 @@ def repeated_ranges(texts: DataFrame, length: int, text_column: str) -> DataFram
                 found = rolling(np.frombuffer(text, np.uint8), length)[0][:len(text) - length + 1].view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), key)), pa.array(start + np.arange(len(found)))], names=["string", "key", "first"])
 
-    found = texts.select("key", F.coalesce(F.col("row")[text_column], F.lit("")).cast("binary").alias("text")).mapInArrow(runs, "key long, start long, starts long, anchor long, body long")
-    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    plain = texts.select("key", F.coalesce(F.col("row")[text_column], F.lit("")).cast("binary").alias("text"))
+    found = plain.mapInArrow(runs, "key long, start long, starts long, anchor long, body long")
+    twice = plain.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     live = saved(found.join(twice, "anchor", "left_semi"))
     bodies = live.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "starts")).alias("at"))
     whole = live.join(bodies.where("n > 1").select("anchor", "body"), ["anchor", "body"], "left_semi").select("key", F.col("start").alias("first"), (F.col("start") + F.col("starts")).alias("last"))
