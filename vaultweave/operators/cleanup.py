@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultweave.model import SAT, Model
-from vaultweave.operators.dedup import dedup_rows, set_fingerprint
+from vaultweave.operators.dedup import dedup_rows, rows_of_sets, set_fingerprint
 from vaultweave.sinks.vault import Vault, create_model_tables
 
 
@@ -33,7 +33,7 @@ def changed_sets(stored: DataFrame, key: str, hdiff: str, ldts: str) -> DataFram
     keep = (fp.withColumn("_prev", F.lag(sig).over(w))
             .where(F.col("_prev").isNull() | (F.col("_prev") != sig))
             .select(key, ldts))
-    return stored.join(keep, [key, ldts], "left_semi")
+    return rows_of_sets(stored, keep, [key, ldts], hdiff, ldts)
 
 
 def clean_tables(dirty: Vault, clean: Vault, model: Model) -> None:
@@ -46,4 +46,4 @@ def clean_tables(dirty: Vault, clean: Vault, model: Model) -> None:
         else:
             rows = earliest_rows(stored, t.key_column, a.ldts)
         create_model_tables(clean, model, stored.schema, [t.name])
-        clean.append(t.name, rows)
+        clean.append(t.name, rows, together=t.stereotype == SAT)
