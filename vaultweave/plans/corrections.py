@@ -7,6 +7,7 @@ after a stop, and a second run changes nothing.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,23 +32,30 @@ def withdraw_load(vault: Vault, model: Model, withdrawn: DataFrame, others: Data
     ``stage`` adds keys and audit columns to such rows.  Only rows of ``others`` that share a business key
     with a withdrawn one are staged at all.
     """
-    a = model.audit
-    for t in reversed(model.load_order()):  # satellites first, so that none is ever left without its parent
-        fields = model.business_key(t.name)
-        touched = withdrawn.where(key_fields_present(model, t.name)).select(*fields).distinct()
-        keys = target_rows(stage(withdrawn), model, t.name, dedup=False).select(t.key_column).distinct()
-        stored = vault.read(t.name)
-        right = inserted_rows(stage(others.join(touched, fields, "left_semi")), model, t.name, stored.limit(0), load_id)
-        right = right.withColumn(a.load_date, F.to_date(a.ldts))
-        identity = [t.key_column, a.ldts, a.job_instance, *([a.hdiff] if t.stereotype == SAT else [])]
-        with computed_once(right) as right, computed_once(stored.join(keys, t.key_column, "left_semi")) as held:
-            differing = held.join(right, identity, "left_anti").select(a.load_date).union(right.join(held, identity, "left_anti").select(a.load_date))
-            days = [row[0] for row in differing.distinct().collect()]  # no more than the table has partitions
-            if not days:
-                continue
-            inside = F.col(a.load_date).isin(days)
-            rows = stored.where(inside).join(keys, t.key_column, "left_anti").unionByName(right.where(inside))
-            vault.replace(t.name, a.load_date, rows, days)
+    a, sharing = model.audit, {}
+    with ExitStack() as until_done:
+        gone = until_done.enter_context(computed_once(stage(withdrawn)))
+        gone.count()  # once its size is known, a small load is sent to the other rows, which then stay where they are
+        for t in reversed(model.load_order()):  # satellites first, so that none is ever left without its parent
+            fields = model.business_key(t.name)
+            present = gone.where(key_fields_present(model, t.name))
+            touched, keys = present.select(*fields).distinct(), present.select(t.key_column).distinct()
+            again = sharing.get(tuple(fields))
+            if again is None:
+                again = stage(others.join(touched, fields, "left_semi"))
+                if t.stereotype == SAT:  # read several times, and by its parent
+                    again = sharing[tuple(fields)] = until_done.enter_context(computed_once(again))
+            stored = vault.read(t.name)
+            right = inserted_rows(again, model, t.name, stored.limit(0), load_id).withColumn(a.load_date, F.to_date(a.ldts))
+            identity = [t.key_column, a.ldts, a.job_instance, *([a.hdiff] if t.stereotype == SAT else [])]
+            with computed_once(right) as right, computed_once(stored.join(keys, t.key_column, "left_semi")) as held:
+                differing = held.join(right, identity, "left_anti").select(a.load_date).union(right.join(held, identity, "left_anti").select(a.load_date))
+                days = [row[0] for row in differing.distinct().collect()]  # no more than the table has partitions
+                if not days:
+                    continue
+                inside = F.col(a.load_date).isin(days)
+                rows = stored.where(inside).join(keys, t.key_column, "left_anti").unionByName(right.where(inside))
+                vault.replace(t.name, a.load_date, rows, days)
 
 
 def withdraw_delivery(vault: Vault, rows: DataFrame, files: DataFrame, file_id: int) -> None:
