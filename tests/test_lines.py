@@ -68,3 +68,20 @@ def test_quotes_across_buckets_match_python_csv(spark, monkeypatch):
         expected = [r for r in csv.reader(io.StringIO(text, newline="")) if r not in ([], [" "])][1:]  # without blank lines
         got = [[r.a, r.b, r.c] if not r.malformed else None for r in recs if r.file_id == n]
         assert got == [[c or None for c in r] if len(r) == 3 else None for r in expected]
+
+
+def test_lines_are_read_once_for_headers_buckets_and_records(spark):
+    # made-up file of one-line records, one with a quoted line feed and carriage returns at the line ends
+    data = "a,b,c\r\n" + "".join(f'{n},"x, {n}",""\r\n' for n in range(20)) + '20,"one\r\ntwo","say ""hi"" "now\r'
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    given = _lines(spark, 1, data.encode())
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(given, 2).mapPartitions(counted), "file_id bigint, line_no bigint, raw binary")
+    recs = parse_records(lines, _files(spark, [(1, "UTF-8", ",", "0")]), COLUMNS).collect()
+    assert read.value == len(given)
+    assert sorted((int(r.a), r.b, r.c) for r in recs) == [(n, f"x, {n}", None) for n in range(20)] + [(20, "one\ntwo", 'say "hi" now')]

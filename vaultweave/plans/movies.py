@@ -167,14 +167,15 @@ def record_rejects(records: DataFrame) -> DataFrame:
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Accepted records (not malformed, no failed cast) with the declared fields typed."""
-    ok = ~F.col("malformed")
+    # exploding a one-element array casts each field once, for its value and its check alike
+    casts = F.struct(*[cast_declared(F.col(n), k).alias(n) for n, k in MOVIE_TYPES.items() if k != "STRING"])
+    cast = records.where(~F.col("malformed")).select("file_id", "line_no", *MOVIE_TYPES, F.explode(F.array(casts)).alias("_typed"))
+    ok, values = F.lit(True), []
     for name, kind in MOVIE_TYPES.items():
-        if kind != "STRING":
-            ok = ok & ~(F.col(name).isNotNull() & cast_declared(F.col(name), kind).isNull())
-    typed = records.where(ok).select(
-        "file_id", "line_no", *[cast_declared(F.col(n), k).alias(n) for n, k in MOVIE_TYPES.items()]
-    )
-    return typed
+        value = F.col(name if kind == "STRING" else f"_typed.{name}")
+        ok = ok & (F.col(name).isNull() | value.isNotNull())
+        values.append(value.alias(name))
+    return cast.where(ok).select("file_id", "line_no", *values)
 
 
 def movie_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,8 +267,9 @@ def refresh_movie_vault(vault: Vault, lines: DataFrame, files: DataFrame, load:
     The old tables stay in use until all new ones are complete; a refresh that stops changes nothing for readers.
     """
     tables = [t.name for t in MOVIE_MODEL.tables]
-    with computed_once(records_from_lines(lines, files)) as recs, vault.rebuilt([*tables, QUARANTINE]) as new:
-        staged = stage(typed_records(recs), MOVIE_MODEL, load)
+    with (computed_once(records_from_lines(lines, files)) as recs,
+          computed_once(stage(typed_records(recs), MOVIE_MODEL, load)) as staged,
+          vault.rebuilt([*tables, QUARANTINE]) as new):
         full_refresh(new, MOVIE_MODEL, staged.schema, {t: target_rows(staged, MOVIE_MODEL, t) for t in tables})
         quarantine(new, QUARANTINE, record_rejects(recs), "file_id")
 

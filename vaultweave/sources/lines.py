@@ -54,7 +54,7 @@ def decode_lines(lines: DataFrame, files: DataFrame, file_id: str = "file_id", c
 def clean_line(text: Column, line_no: Column) -> Column:
     """A decoded line without the byte order mark of line 1 and without one final carriage return."""
     text = F.when(line_no == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    return F.regexp_replace(text, r"\r\z", "")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def skip_preamble(lines: DataFrame, files: DataFrame, file_id: str = "file_id", skip: str = "skip_first_rows") -> DataFrame:
@@ -95,8 +95,10 @@ def unquote(cell: Column) -> Column:
     """Cell text: outer quotes removed and doubled quotes made single, then what follows the quotes; empty is null."""
     parts = r'(?s)\A"((?:[^"]++|"")*+)(?:"(.*))?\z'
     inner = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
-    value = F.when(cell.startswith('"'), F.concat(inner, F.regexp_extract(cell, parts, 2))).otherwise(cell)
-    return F.when(value == "", F.lit(None)).otherwise(value)
+    ends_at_next_quote = F.locate('"', cell, 2) == F.length(cell)  # most quoted cells, which need no regular expression
+    return (F.when(cell.isin("", '"', '""'), F.lit(None)).when(~cell.startswith('"'), cell)
+            .when(ends_at_next_quote, F.substring(cell, F.lit(2), F.length(cell) - 2))
+            .otherwise(F.concat(inner, F.regexp_extract(cell, parts, 2))))
 
 
 def assemble_records(text_lines: DataFrame, header_line: Column, sep: Column, file_id: str = "file_id") -> DataFrame:
@@ -112,8 +114,10 @@ def assemble_records(text_lines: DataFrame, header_line: Column, sep: Column, fi
     inside_after = F.when(quoted & ends_in_quotes(text, sep), 1).otherwise(0)  # if the line begins outside quotes
     still_inside = F.when(quoted & ~ends_in_quotes(F.concat(F.lit('"'), text), sep), 0).otherwise(2)  # if it begins inside
     lines = text_lines.where(~header_line).select(
-        file_id, "line_no", "text", F.floor(F.col("line_no") / LINE_BUCKET).alias("_bucket"), (F.trim(text) == "").alias("_blank"),
+        file_id, "line_no", "text", F.floor(F.col("line_no") / LINE_BUCKET).alias("_bucket"),
         (inside_after + still_inside).alias("_effect"))  # 0: outside after it, 1: flips, 2: stays as it was, 3: inside after it
+    # Buckets and records both need the texts from here on, so Spark decodes, judges and deals out the lines once for both.
+    lines = lines.repartition(file_id, "_bucket").withColumn("_blank", F.trim(text) == "")
 
     # The state before a line is the last one set plus the flips since, modulo 2.  ``_set`` keeps that sum
     # without its flips, behind the number of the line, so that a maximum finds the last.
@@ -139,7 +143,8 @@ def assemble_records(text_lines: DataFrame, header_line: Column, sep: Column, fi
     last_start = F.max(F.when(F.col("_entry") == 0, F.col("_start_0")).otherwise(F.col("_start_1"))).over(earlier)
     buckets = buckets.select(file_id, "_bucket", "_entry", last_start.alias("_open"))
 
-    lines = lines.join(buckets, [file_id, "_bucket"]).withColumn("_start", start(F.col("_entry")))
+    # every line has its bucket; an inner join would add a filter below one of the two uses of the lines and part them
+    lines = lines.join(buckets, [file_id, "_bucket"], "left").withColumn("_start", start(F.col("_entry")))
     lines = lines.withColumn("_rec", F.greatest(F.max("_start").over(here), F.col("_open")))
     outside = (F.coalesce(F.col("_last_set"), F.col("_entry")) + F.col("_flips")) % 2 == 0
     recs = lines.where(~(outside & F.col("_blank"))).groupBy(file_id, "_rec").agg(
@@ -181,6 +186,9 @@ def parse_records(
     headers = kept.where(header_line).select(
         file_id, F.transform(split_cells(F.col("text"), F.col("_sep")), lambda c: F.trim(unquote(c))).alias("_header")
     )
+    # where each column stands is found once per file; position 0 is an absent column
+    headers = headers.select(file_id, F.size("_header").alias("_width"), F.array(
+        *[F.coalesce(F.array_position("_header", F.lit(name)), F.lit(0)).cast("int") for name in columns]).alias("_at"))
     records = assemble_records(kept, header_line, F.col("_sep"), file_id)
     recs = records.join(meta.select(file_id, "_sep"), file_id).join(headers, file_id, "left")
     # Exploding a one-element array computes the cells once per record: later
@@ -188,10 +196,7 @@ def parse_records(
     # inlining the regular expressions into every column that reads a cell.
     cells = F.transform(split_cells(F.col("record"), F.col("_sep")), unquote)
     recs = recs.select(*recs.columns, F.explode(F.array(cells)).alias("_cells"))
-    malformed = F.col("_header").isNull() | (F.size("_cells") != F.size("_header"))
-    recs = recs.withColumn("malformed", malformed)
-    cols = {}
-    for name in columns:
-        pos = F.array_position(F.col("_header"), F.lit(name))
-        cols[name] = F.when((pos > 0) & ~F.col("malformed"), F.element_at(F.col("_cells"), pos.cast("int")))
+    recs = recs.withColumn("malformed", F.col("_width").isNull() | (F.size("_cells") != F.col("_width")))
+    recs = recs.withColumn("_cells", F.when(~F.col("malformed"), F.col("_cells")))
+    cols = {name: F.get("_cells", F.get("_at", F.lit(i)) - 1) for i, name in enumerate(columns)}
     return recs.select(file_id, "line_no", "malformed", "record", *[v.alias(k) for k, v in cols.items()])
